@@ -17,10 +17,14 @@ from tastemeter.functions import text as T
 from tastemeter.operators.cleaning import require_columns
 
 
-def _percent(count, total) -> F.Column:
-    """100 * count / total rounded to 1 decimal, half away from zero, in exact decimals."""
-    pct = F.col(count).cast("decimal(38,6)") * 100 / total
-    return F.round(pct, 1).cast("double")
+def percent(count, total) -> F.Column:
+    """100 * count / total rounded to 1 decimal, half away from zero.
+
+    Computed as floor((2000 c + t) / 2t) / 10 on integers, so no binary
+    fraction can tip a value that sits exactly on a half.
+    """
+    c = F.col(count) if isinstance(count, str) else count
+    return F.floor((c * 2000 + total) / (total * 2)) / 10.0
 
 
 def validate_reviews(df: DataFrame, rating_col: str = "Rating", lo: float = 1.0,
@@ -129,7 +133,7 @@ def rating_distribution(df: DataFrame, rating_col: str = "rating") -> DataFrame:
     """Rows per rating value with its share of all rows (1 decimal)."""
     total = df.agg(F.count("*")).scalar()
     counts = df.groupBy(F.col(rating_col).alias("rating")).agg(F.count("*").alias("count"))
-    return counts.select("rating", "count", _percent("count", total).alias("percentage"))
+    return counts.select("rating", "count", percent("count", total).alias("percentage"))
 
 
 def stored_rating_distribution(df: DataFrame, rating_col: str = "rating") -> DataFrame:

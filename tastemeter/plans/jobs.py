@@ -52,14 +52,15 @@ def prepare_reviews(feed: DataFrame, max_rows: int | None = None, seed: int = 42
     return X.preprocess_text(rows).select("id", "Review", "Rating", "cleaned_review", "sentiment")
 
 
-def import_rows(feed: DataFrame) -> DataFrame:
-    """Rows an import keeps: ``row_no, review_text, rating, restaurant_name``."""
+def import_rows(feed: DataFrame, keep=()) -> DataFrame:
+    """Rows an import keeps: ``row_no, review_text, rating, restaurant_name`` (plus ``keep``)."""
     kept = usable_feed(feed)
     venue = (F.col("Restaurant") if "Restaurant" in feed.columns
              else F.lit(C.UNKNOWN_RESTAURANT))
     row_no = F.col("row_no") if "row_no" in feed.columns else F.monotonically_increasing_id() + 1
     return kept.select(row_no.alias("row_no"), F.col("Review").alias("review_text"),
-                       F.col("rating_value").alias("rating"), venue.alias("restaurant_name"))
+                       F.col("rating_value").alias("rating"), venue.alias("restaurant_name"),
+                       *keep)
 
 
 def import_reviews(spark: SparkSession, feed: DataFrame | str, target: str) -> DataFrame:
