@@ -60,7 +60,11 @@ def to_storage_columns(df: DataFrame, keep=("row_no",)) -> DataFrame:
 
 def clean_ratings(df: DataFrame, rating_col: str = "Rating", out_col: str = "rating",
                   lo: float = 1.0, hi: float = 5.0) -> DataFrame:
-    """Lenient parse: drop null and anomaly ratings, keep the leading number if in [lo, hi]."""
+    """Lenient parse: drop null and anomaly ratings, keep the leading number if in [lo, hi].
+
+    Column names resolve case-insensitively, so an ``out_col`` that differs
+    from ``rating_col`` only in case replaces the raw column.
+    """
     parsed = df.withColumn("__rating", R.lenient_rating(rating_col, lo, hi))
     return (parsed.filter(F.col("__rating").isNotNull())
             .withColumn(out_col, F.col("__rating")).drop("__rating"))
@@ -68,7 +72,7 @@ def clean_ratings(df: DataFrame, rating_col: str = "Rating", out_col: str = "rat
 
 def coerce_ratings(df: DataFrame, rating_col: str = "Rating", out_col: str = "rating",
                    lo: float = 1.0, hi: float = 5.0) -> DataFrame:
-    """Strict parse: the whole value must be a number in [lo, hi]."""
+    """Strict parse: the whole value must be a number in [lo, hi] (see ``clean_ratings``)."""
     dtype = df.schema[rating_col].dataType
     parsed = df.withColumn("__rating", R.strict_rating(rating_col, dtype, lo, hi))
     return (parsed.filter(F.col("__rating").isNotNull())

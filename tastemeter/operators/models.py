@@ -24,7 +24,9 @@ Three classifiers are offered:
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
@@ -39,7 +41,7 @@ from pyspark.sql import functions as F
 
 from tastemeter.operators.features import collect_terms, idf_weights, vocabulary
 from tastemeter.operators.text import cleaned_text
-from tastemeter.session import materialize
+from tastemeter.session import materialize, right_size
 
 LABELS = ("Negative", "Positive")  # index 0 and 1 of every model's outputs
 
@@ -216,6 +218,7 @@ def fit_random_forest(train: DataFrame, max_features: int = 9000, trees: int = 1
     cleaner, splitter, cv = _front_stages(text_col, terms)
     data = materialize(_featurize(train.withColumn("label", label_column(label_col)),
                                   [splitter, cv]).select(COUNTS_COL, "label"))
+    data = right_size(data, data.count())
     rf = RandomForestClassifier(
         featuresCol=COUNTS_COL, labelCol="label", numTrees=trees, maxDepth=max_depth,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
@@ -282,19 +285,30 @@ def fit_linear_svm(train: DataFrame, max_features: int = 5000, c: float = 1.0,
         train.withColumn("label", label_column(label_col)).withColumn("__fold", fold),
         [splitter, cv, scale, norm]).select(id_col, "tfidf", "label", "__fold"))
     n = data.count()
-    final = _svm(n, c, max_iter).fit(data)
+    data = right_size(data, n)
     sigmoid = []
     if folds:
-        parts = []
-        for k in range(folds):
+        sizes = {r[0]: r[1] for r in data.groupBy("__fold").count().collect()}
+
+        def out_of_fold(k: int) -> DataFrame:
             fit_rows = data.filter(F.col("__fold") != k)
-            model = _svm(fit_rows.count(), c, max_iter).fit(fit_rows)
-            parts.append(model.transform(data.filter(F.col("__fold") == k)).select(
-                vector_to_array("__svm_raw")[1].alias("margin"), "label"))
+            model = _svm(n - sizes.get(k, 0), c, max_iter).fit(fit_rows)
+            return model.transform(data.filter(F.col("__fold") == k)).select(
+                vector_to_array("__svm_raw")[1].alias("margin"), "label")
+
+        # The fold fits are independent jobs; run them concurrently, as
+        # CrossValidator's parallelism does, plus the final fit.
+        with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+            final_job = pool.submit(inheritable_thread_target(
+                lambda: _svm(n, c, max_iter).fit(data)))
+            parts = list(pool.map(inheritable_thread_target(out_of_fold), range(folds)))
+            final = final_job.result()
         oof = parts[0]
         for p in parts[1:]:
             oof = oof.unionByName(p)
         sigmoid = list(platt_sigmoid(oof))
+    else:
+        final = _svm(n, c, max_iter).fit(data)
     data.unpersist()
     decision = SentimentDecision(kind="margin", sourceCol="__svm_raw", sigmoid=sigmoid,
                                  dropCols=["__svm_raw", "__svm_pred", "__tf_idf", "tfidf",

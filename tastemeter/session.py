@@ -43,3 +43,17 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     if df.rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df
+
+
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer partitions for a small cached input of ``rows`` rows, without a shuffle.
+
+    Iterative trainers run one Spark job per step; on a small input the cost
+    of scheduling many near-empty tasks per job dominates.  Large inputs keep
+    their partitioning (one partition per ``rows_per_partition`` rows at most
+    merged), so the work still spreads over the cluster.
+    """
+    wanted = max(1, -(-rows // rows_per_partition))
+    if df.rdd.getNumPartitions() > wanted:
+        return df.coalesce(wanted)
+    return df
