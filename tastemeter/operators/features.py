@@ -15,15 +15,19 @@ from tastemeter.functions import text as T
 
 
 def term_stats(df: DataFrame, text_col: str = "cleaned_review", min_length: int = 2) -> DataFrame:
-    """Per term: total occurrences (``count``) and rows containing it (``doc_freq``)."""
-    sorted_terms = F.array_sort(T.words(text_col, min_length))
-    flagged = F.transform(
-        sorted_terms,
-        lambda t, i: F.struct(t.alias("term"),
-                              ((i == 0) | (t != F.get(sorted_terms, i - 1))).alias("first")))
-    return (df.select(F.inline(flagged))
-            .groupBy("term").agg(F.count("*").alias("count"),
-                                 F.count_if("first").alias("doc_freq")))
+    """Per term: total occurrences (``count``) and rows containing it (``doc_freq``).
+
+    Each row's terms are sorted once and zipped with the same list shifted by
+    one; a term is a row's first occurrence when it differs from its
+    predecessor.  That is O(k log k) per row and needs a single grouped count.
+    """
+    terms = F.array_sort(T.words(text_col, min_length))
+    before = F.concat(F.array(F.lit(None).cast("string")),
+                      F.slice(terms, 1, F.greatest(F.size(terms) - 1, F.lit(0))))
+    pairs = df.select(F.inline(F.arrays_zip(terms, before))).toDF("term", "prev")
+    first = F.col("prev").isNull() | (F.col("prev") != F.col("term"))
+    return pairs.groupBy("term").agg(F.count("*").alias("count"),
+                                     F.count_if(first).alias("doc_freq"))
 
 
 def vocabulary(df: DataFrame, max_features: int = 9000, text_col: str = "cleaned_review",
