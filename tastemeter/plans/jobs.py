@@ -7,8 +7,10 @@ everything else stays lazy so Catalyst plans each result as a whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +100,23 @@ class TrainedModels:
 
 def train_and_compare(split: DataFrame, trees: int = 100, max_depth: int = 30,
                       folds: int = 5, svm_max_iter: int = 100, seed: int = 42) -> TrainedModels:
-    """Fit the forest, Naive Bayes and the calibrated SVM on 'train'; score 'test'."""
+    """Fit the forest, Naive Bayes and the calibrated SVM on 'train'; score 'test'.
+
+    The three fits are independent Spark jobs and run concurrently.
+    """
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     out = TrainedModels()
-    out.models["RandomForest"] = M.fit_random_forest(train, trees=trees, max_depth=max_depth,
-                                                     seed=seed)
-    out.models["NaiveBayes"] = M.fit_naive_bayes(train)
-    out.models["SVM"] = M.fit_linear_svm(train, folds=folds, seed=seed, max_iter=svm_max_iter)
+    fits = {
+        "RandomForest": lambda: M.fit_random_forest(train, trees=trees, max_depth=max_depth,
+                                                    seed=seed),
+        "NaiveBayes": lambda: M.fit_naive_bayes(train),
+        "SVM": lambda: M.fit_linear_svm(train, folds=folds, seed=seed, max_iter=svm_max_iter),
+    }
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(fit)) for name, fit in fits.items()}
+        for name in fits:
+            out.models[name] = futures[name].result()
     for name, model in out.models.items():
         out.scored[name] = E.scored_rows(M.score_prepared(test, model))
     return out

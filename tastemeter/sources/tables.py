@@ -68,6 +68,32 @@ def append_table(df: DataFrame, location: str, **jdbc_options) -> None:
         df.write.mode("append").saveAsTable(location)
 
 
+def replace_table(df: DataFrame, location: str, **jdbc_options) -> tuple[int, int]:
+    """Reload a table with ``df``'s rows; returns the row counts before and after.
+
+    An empty ``df`` just clears the table.  JDBC tables are truncated rather
+    than dropped, so their definition stays.  When ``df`` is derived from the
+    table it replaces, its rows are materialised first, since a Parquet path
+    cannot be overwritten while it is being read.
+    """
+    from tastemeter.session import materialize
+
+    spark = df.sparkSession
+    existing = read_if_exists(spark, location)
+    before = 0 if existing is None else existing.count()
+    if "/" in location and any(location.rstrip("/") in f for f in df.inputFiles()):
+        df = materialize(df)
+    if location.startswith("jdbc:"):
+        url, table = _jdbc(location)
+        (df.write.mode("overwrite").option("truncate", True)
+         .jdbc(url, table, properties=jdbc_options or None))
+    elif "/" in location:
+        df.write.mode("overwrite").parquet(location)
+    else:
+        df.write.mode("overwrite").saveAsTable(location)
+    return before, read_location(spark, location, **jdbc_options).count()
+
+
 def clear_table(spark: SparkSession, location: str, **jdbc_options) -> tuple[int, int] | None:
     """Empty a table, keeping its definition; returns rows before and after, None if absent.
 

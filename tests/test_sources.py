@@ -129,3 +129,13 @@ def test_score_pending_writes_nothing_when_none_pending(spark, scratch):
     again = J.score_pending(pending, model, target, skip_scored=spark.read.parquet(target))
     assert again.count() == 0
     assert spark.read.parquet(target).count() == 2
+
+
+def test_replace_table_reloads_from_itself(spark, scratch):
+    path = f"{scratch}/t.parquet"
+    _feed(spark).write.parquet(path)
+    current = spark.read.parquet(path)
+    before, after = S.replace_table(current.filter("row_no <= 2"), path)
+    assert (before, after) == (4, 2)
+    assert S.replace_table(current.limit(0).sparkSession.createDataFrame(
+        [], _feed(spark).schema), path) == (2, 0)
