@@ -71,7 +71,9 @@ def import_reviews(spark: SparkSession, feed: DataFrame | str, target: str) -> D
     ``feed`` is a DataFrame or the path of a CSV export.  Stored ids continue
     after the table's largest id (row numbers are offset by it), so they stay
     unique and rise with insert order.  Nothing is deduplicated: running the
-    same import twice stores every row twice.  Returns the imported rows.
+    same import twice stores every row twice.  The append is one
+    read-filter-write pass with no shuffle.  Returns the imported rows (a lazy
+    frame over the same input).
     """
     if isinstance(feed, str):
         from tastemeter.sources.csv import read_reviews_csv
@@ -79,7 +81,7 @@ def import_reviews(spark: SparkSession, feed: DataFrame | str, target: str) -> D
         feed = read_reviews_csv(spark, feed)
     if feed.isEmpty():
         raise ValueError("the import input has no rows")
-    rows = materialize(import_rows(feed))
+    rows = import_rows(feed)
     existing = S.read_if_exists(spark, target)
     base = 0
     if existing is not None:
