@@ -20,11 +20,14 @@ def term_stats(df: DataFrame, text_col: str = "cleaned_review", min_length: int
     Each row's terms are sorted once and zipped with the same list shifted by
     one; a term is a row's first occurrence when it differs from its
     predecessor.  That is O(k log k) per row and needs a single grouped count.
+    A row without terms zips its empty list with the one-entry predecessor
+    list; the padded entry has a null term and is dropped.
     """
     terms = F.array_sort(T.words(text_col, min_length))
     before = F.concat(F.array(F.lit(None).cast("string")),
                       F.slice(terms, 1, F.greatest(F.size(terms) - 1, F.lit(0))))
-    pairs = df.select(F.inline(F.arrays_zip(terms, before))).toDF("term", "prev")
+    pairs = (df.select(F.inline(F.arrays_zip(terms, before))).toDF("term", "prev")
+             .filter(F.col("term").isNotNull()))
     first = F.col("prev").isNull() | (F.col("prev") != F.col("term"))
     return pairs.groupBy("term").agg(F.count("*").alias("count"),
                                      F.count_if(first).alias("doc_freq"))

@@ -139,6 +139,47 @@ def best_of(comparison: DataFrame, trained: TrainedModels) -> tuple[str, Pipelin
     return name, trained.models[name]
 
 
+def reports_by_model(trained: TrainedModels) -> DataFrame:
+    """Per-class report of every compared model, one block of rows per model.
+
+    Columns: ``Model, label, precision, recall, f1_score, support``; models
+    come in the fixed comparison order.
+    """
+    parts = [E.classification_report(trained.scored[name]).select(F.lit(name).alias("Model"), "*")
+             for name in E.MODEL_ORDER if name in trained.scored]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def best_model_predictions(comparison: DataFrame, trained: TrainedModels) -> DataFrame:
+    """The best model's held-out predictions, in the prediction-table layout, with ``Model``."""
+    name, _ = best_of(comparison, trained)
+    return E.prediction_table(trained.scored[name]).select(F.lit(name).alias("Model"), "*")
+
+
+def best_model_errors(comparison: DataFrame, trained: TrainedModels) -> DataFrame:
+    """The held-out rows the best model got wrong."""
+    return best_model_predictions(comparison, trained).filter(~F.col("Correct"))
+
+
+IMPORTANCE_SCHEMA = "rank int, feature string, importance double"
+
+
+def importance_if_forest_best(comparison: DataFrame, trained: TrainedModels,
+                              k: int = 20) -> DataFrame:
+    """The forest's top ``k`` terms when the forest wins the comparison, else no rows.
+
+    Only the forest has impurity importances; the list comes from its
+    distributed fit and is at most ``k`` rows.
+    """
+    spark = comparison.sparkSession
+    name, model = best_of(comparison, trained)
+    top = M.feature_importance(model, k) if name == "RandomForest" else []
+    return spark.createDataFrame(top, IMPORTANCE_SCHEMA)
+
+
 def metrics_rows(comparison: DataFrame) -> DataFrame:
     """Comparison rows in the metrics-history layout, ROC_AUC as text or 'N/A'."""
     return comparison.select(
@@ -232,9 +273,8 @@ def analyze_prepared(prepared: DataFrame, **train_options) -> Analysis:
     for other, scored in trained.scored.items():
         results[f"classification_report_{other}"] = E.classification_report(scored)
     if name == "RandomForest":
-        top = M.feature_importance(model)
-        results["feature_importance_RandomForest"] = prepared.sparkSession.createDataFrame(
-            top, "rank int, feature string, importance double")
+        results["feature_importance_RandomForest"] = importance_if_forest_best(comparison,
+                                                                               trained)
     results.update(mining_results(prepared))
     return Analysis(results, name, model)
 

@@ -426,6 +426,33 @@ def best_model(spark: SparkSession, folder: str, **train_options) -> DataFrame:
     return E.best_model(compare_models(spark, folder, **train_options))
 
 
+def _comparison(spark: SparkSession, folder: str, **train_options):
+    comparison, trained = J.model_comparison(materialize(_prepared(spark, folder)),
+                                             **train_options)
+    return materialize(comparison), trained
+
+
+def classification_report_by_model(spark: SparkSession, folder: str,
+                                   **train_options) -> DataFrame:
+    """Per-class report of each compared model on the shared held-out split."""
+    return J.reports_by_model(_comparison(spark, folder, **train_options)[1])
+
+
+def best_model_predictions(spark: SparkSession, folder: str, **train_options) -> DataFrame:
+    """Held-out predictions of the most accurate compared model."""
+    return J.best_model_predictions(*_comparison(spark, folder, **train_options))
+
+
+def best_model_errors(spark: SparkSession, folder: str, **train_options) -> DataFrame:
+    """Held-out rows the most accurate compared model got wrong."""
+    return J.best_model_errors(*_comparison(spark, folder, **train_options))
+
+
+def feature_importance_if_best(spark: SparkSession, folder: str, **train_options) -> DataFrame:
+    """The forest's top twenty terms when it wins the comparison; no rows otherwise."""
+    return J.importance_if_forest_best(*_comparison(spark, folder, **train_options))
+
+
 def analyze_reviews(spark: SparkSession, folder: str, **train_options) -> DataFrame:
     """The whole analysis of the feed; returns its model comparison."""
     analysis = J.analyze_reviews(_feed(spark, folder), **train_options)

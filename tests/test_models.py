@@ -26,6 +26,14 @@ def test_vocabulary_alphabetical(train):
     assert vocab == [("bad", 0, 1, 1), ("food", 1, 2, 2), ("good", 2, 3, 2), ("staff", 3, 1, 1)]
 
 
+def test_vocabulary_ignores_reviews_without_terms(spark, train):
+    extra = spark.createDataFrame([(4, "x", "", "Negative"), (5, "x", "a b", "Negative"),
+                                   (6, "x", None, "Positive")], SCHEMA)
+    vocab = [(r.term, r["index"], r["count"], r.doc_freq) for r in
+             FT.vocabulary(train.unionByName(extra)).orderBy("index").collect()]
+    assert vocab == [("bad", 0, 1, 1), ("food", 1, 2, 2), ("good", 2, 3, 2), ("staff", 3, 1, 1)]
+
+
 def test_vocabulary_cap_breaks_ties_by_term(train):
     assert [r.term for r in FT.vocabulary(train, 2).orderBy("index").collect()] == ["food", "good"]
 
