@@ -59,6 +59,37 @@ def test_csv_round_trip_keeps_whitespace(spark, scratch):
     assert got[2].Restaurant is None and got[2].Review is None
 
 
+def _csv_parts(folder):
+    return [f for f in os.listdir(folder) if f.endswith(".csv")]
+
+
+def test_csv_over_the_bound_is_written_per_partition(spark, scratch):
+    df = spark.createDataFrame([(i, f"Venue {i}", f"review, line {i}\nmore", str(i % 5 + 1))
+                                for i in range(1, 41)],
+                               "row_no bigint, Restaurant string, Review string, Rating string")
+    CSV.write_reviews_csv(df.repartition(4), f"{scratch}/one")
+    assert len(_csv_parts(f"{scratch}/one")) == 1
+    CSV.write_reviews_csv(df.repartition(4), f"{scratch}/many", single_file_rows=10)
+    assert len(_csv_parts(f"{scratch}/many")) == 4
+    back = CSV.read_reviews_csv(spark, f"{scratch}/many")
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_export_skips_empty_and_splits_large_results(spark, scratch):
+    from tastemeter.sources.export import export_results
+
+    small = spark.createDataFrame([("a", 1)], "k string, v int")
+    large = spark.range(30).repartition(3)
+    empty = spark.createDataFrame([], "k string")
+    written = export_results({"small": small, "large": large, "empty": empty}, scratch,
+                             single_file_rows=10)
+    assert sorted(written) == ["large", "small"]
+    assert len(_csv_parts(written["small"])) == 1
+    assert len(_csv_parts(written["large"])) == 3
+    back = spark.read.option("header", True).csv(written["large"])
+    assert sorted(int(r.id) for r in back.collect()) == list(range(30))
+
+
 def _feed(spark):
     return spark.createDataFrame(
         [(1, "a.csv", "Cafe", "Lovely food and friendly staff", "5"),
