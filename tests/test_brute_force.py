@@ -1,4 +1,7 @@
-"""Stem-dependent queries against plain-Python versions of their rules on the smallest tables.
+"""Stem-dependent queries against plain-Python versions of their rules.
+
+They run on the smallest tables and on the odd tables (nulls, repeated rows and
+keys, texts that clean to nothing).
 
 The Python versions restate each rule directly over rows read with PyArrow;
 only the Porter stemmer (tested on its own) is shared.
@@ -16,6 +19,7 @@ from tastemeter.functions.lexicons import ASPECT_IMPACT, ASPECT_MENTIONS, KEY_IS
 from tastemeter.functions.porter import stem
 from tastemeter.functions.text import STOP_WORDS
 from tastemeter.plans import queries as Q
+from tests.conftest import data_root
 
 # Every character Python counts as whitespace (29 of them).
 _WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -44,9 +48,14 @@ def _clean(text):
     return " ".join(stem(t) for t in toks)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def prepared_rows(sf0001):
-    feed = pq.read_table(os.path.join(sf0001, "review_feed.parquet")).to_pylist()
+def prepared_rows(folder):
+    feed = pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist()
     rows = []
     for r in feed:
         v = _lenient(r["Rating"])
@@ -58,15 +67,15 @@ def prepared_rows(sf0001):
     return rows
 
 
-def test_prepare_reviews(spark, sf0001, prepared_rows):
+def test_prepare_reviews(spark, folder, prepared_rows):
     got = {r.id: (r.Rating, r.cleaned_review, r.sentiment)
-           for r in Q.prepare_reviews(spark, sf0001).collect()}
+           for r in Q.prepare_reviews(spark, folder).collect()}
     want = {r["id"]: (r["Rating"], r["cleaned_review"], r["sentiment"]) for r in prepared_rows}
     assert got == want
 
 
-def test_aspect_mentions(spark, sf0001, prepared_rows):
-    got = {(r.aspect, r.sentiment): r["count"] for r in Q.aspect_mentions(spark, sf0001).collect()}
+def test_aspect_mentions(spark, folder, prepared_rows):
+    got = {(r.aspect, r.sentiment): r["count"] for r in Q.aspect_mentions(spark, folder).collect()}
     want = {}
     for aspect, kws in ASPECT_MENTIONS.items():
         for s in ("Positive", "Negative"):
@@ -75,8 +84,8 @@ def test_aspect_mentions(spark, sf0001, prepared_rows):
     assert got == want
 
 
-def test_aspect_impact(spark, sf0001, prepared_rows):
-    got = {r.aspect: r for r in Q.aspect_impact(spark, sf0001).collect()}
+def test_aspect_impact(spark, folder, prepared_rows):
+    got = {r.aspect: r for r in Q.aspect_impact(spark, folder).collect()}
     for aspect, kws in ASPECT_IMPACT.items():
         hits = [r for r in prepared_rows if any(k in r["cleaned_review"] for k in kws)]
         assert got[aspect].mention_count == len(hits)
@@ -96,9 +105,9 @@ def _stem_hit(text, keywords):
 
 
 @pytest.mark.parametrize("stemmed", [False, True])
-def test_key_issues(spark, sf0001, prepared_rows, stemmed):
+def test_key_issues(spark, folder, prepared_rows, stemmed):
     query = Q.key_issues_stem if stemmed else Q.key_issues
-    got = {r.issue: (r["count"], r.percentage) for r in query(spark, sf0001).collect()}
+    got = {r.issue: (r["count"], r.percentage) for r in query(spark, folder).collect()}
     neg = [r for r in prepared_rows if r["sentiment"] == "Negative"]
     want = {}
     for issue, kws in KEY_ISSUES.items():
@@ -113,8 +122,8 @@ def test_key_issues(spark, sf0001, prepared_rows, stemmed):
         assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1])
 
 
-def test_top_words(spark, sf0001, prepared_rows):
-    got = [(r.sentiment, r["rank"], r.Word, r.Frequency) for r in Q.top_words(spark, sf0001).collect()]
+def test_top_words(spark, folder, prepared_rows):
+    got = [(r.sentiment, r["rank"], r.Word, r.Frequency) for r in Q.top_words(spark, folder).collect()]
     want = []
     for s in ("Negative", "Positive"):
         c = Counter(w for r in prepared_rows if r["sentiment"] == s
@@ -124,7 +133,7 @@ def test_top_words(spark, sf0001, prepared_rows):
     assert sorted(got) == sorted(want)
 
 
-def test_count_vocabulary_and_idf(spark, sf0001, prepared_rows):
+def test_count_vocabulary_and_idf(spark, folder, prepared_rows):
     count, docs = Counter(), Counter()
     for r in prepared_rows:
         terms = [w for w in r["cleaned_review"].split(" ") if len(w) >= 2]
@@ -132,28 +141,28 @@ def test_count_vocabulary_and_idf(spark, sf0001, prepared_rows):
         docs.update(set(terms))
     kept = sorted(sorted(count, key=lambda t: (-count[t], t))[:9000])
     got = [(r.term, r["index"], r["count"], r.doc_freq)
-           for r in Q.count_vocabulary(spark, sf0001).orderBy("index").collect()]
+           for r in Q.count_vocabulary(spark, folder).orderBy("index").collect()]
     assert got == [(t, i, count[t], docs[t]) for i, t in enumerate(kept)]
     n = len(prepared_rows)
-    idf = {r.term: r.idf for r in Q.tfidf_weights(spark, sf0001).collect()}
+    idf = {r.term: r.idf for r in Q.tfidf_weights(spark, folder).collect()}
     for t in list(idf)[:50]:
         assert idf[t] == pytest.approx(math.log((1 + n) / (1 + docs[t])) + 1)
 
 
-def test_word_stems(spark, sf0001):
-    feed = pq.read_table(os.path.join(sf0001, "review_feed.parquet")).to_pylist()
+def test_word_stems(spark, folder):
+    feed = pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist()
     c = Counter()
     for r in feed:
         text = r["Review"] or ""
         kept = "".join(ch for ch in text.lower() if ("a" <= ch <= "z") or ch in _WS)
         toks = [t for t in re.split("[" + re.escape(_WS) + "]+", kept) if t]
         c.update(t for t in toks if len(t) >= 3 and t not in set(STOP_WORDS))
-    got = {r.word: (r.stem, r.occurrences) for r in Q.word_stems(spark, sf0001).collect()}
+    got = {r.word: (r.stem, r.occurrences) for r in Q.word_stems(spark, folder).collect()}
     assert got == {w: (stem(w), n) for w, n in c.items()}
 
 
-def test_stratified_split_properties(spark, sf0001, prepared_rows):
-    rows = Q.stratified_split(spark, sf0001).collect()
+def test_stratified_split_properties(spark, folder, prepared_rows):
+    rows = Q.stratified_split(spark, folder).collect()
     assert sorted(r.id for r in rows) == sorted(r["id"] for r in prepared_rows)
     n = len(rows)
     test = [r for r in rows if r.split == "test"]
