@@ -1,10 +1,12 @@
 """Spark queries against independent DuckDB SQL over the same tables."""
 
+import os
+
 import pytest
 
 from tastemeter.plans import queries as Q
 from tastemeter.plans import reference_sql as R
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
     (Q.clean_ratings, R.CLEAN_RATINGS),
@@ -44,19 +46,16 @@ def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("query,sql", [(Q.cleaning_funnel, R.CLEANING_FUNNEL),
-                                       (Q.rating_distribution, R.RATING_DISTRIBUTION),
-                                       (Q.top_restaurants_stored, R.TOP_RESTAURANTS_STORED),
-                                       (Q.describe_numeric, R.DESCRIBE_NUMERIC)],
-                         ids=["funnel", "distribution", "stored_top", "describe"])
-def test_odd_tables_match_sql(spark, query, sql):
-    import os
+@pytest.fixture(scope="module")
+def odd():
+    """The odd tables (nulls, repeated rows and keys), beside or inside the scale folders."""
+    for folder in (os.path.join(os.path.dirname(data_root().rstrip("/")), "odd"),
+                   os.path.join(data_root(), "odd")):
+        if os.path.isdir(folder):
+            return folder
+    pytest.skip("no odd tables next to the scale folders")
 
-    from tests.conftest import data_root
 
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(data_root(), "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the scale folders")
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables_match_sql(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), duck(odd), sql)
