@@ -1,23 +1,25 @@
 """Text normalisation: tokens, stop words, Porter stems and the cleaned review text.
 
 Tokenising and stop-word removal are built-in expressions that stay inside
-whole-stage code generation.  Stemming is the only Python step: an Arrow batch
-UDF maps each token array to its stems with a bounded per-task cache, so no
-token is shuffled and repeated words cost a dictionary lookup.
+whole-stage code generation.  Stemming is the only Python step: an Arrow UDF
+maps each batch of token arrays to their stems, calling the stemmer once per
+distinct word of the batch (with a bounded per-task cache), so no token is
+shuffled and no per-token Python runs.
 
 The stemmer's modules are pickled by value into the UDF, so executors need
-only PySpark, pandas and PyArrow, not this package.
+only PySpark and PyArrow, not this package.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from tastemeter.functions import porter
@@ -28,31 +30,34 @@ from tastemeter.session import ensure_parallelism
 STEM_CACHE_SIZE = 200_000
 
 
-def _stem_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Stem each Arrow batch of token lists, calling Python once per distinct word.
+
+    The batch's tokens are dictionary-encoded in Arrow; only the distinct
+    words are stemmed (through the task's bounded cache), and the stems are
+    gathered back onto the original list offsets.  Null lists and null tokens
+    stay null.
+    """
     cache: dict[str, str] = {}
     stem = porter.stem
-    for arrays in batches:
-        out = []
-        for arr in arrays:
-            if arr is None:
-                out.append(None)
-                continue
-            stems = []
-            for token in arr:
-                s = cache.get(token)
-                if s is None:
-                    s = stem(token)
-                    if len(cache) < STEM_CACHE_SIZE:
-                        cache[token] = s
-                stems.append(s)
-            out.append(stems)
-        yield pd.Series(out, index=arrays.index, dtype=object)
+    for lists in batches:
+        encoded = pc.dictionary_encode(lists.values)
+        stems = []
+        for word in encoded.dictionary.to_pylist():
+            s = cache.get(word)
+            if s is None:
+                s = stem(word)
+                if len(cache) < STEM_CACHE_SIZE:
+                    cache[word] = s
+            stems.append(s)
+        values = pa.array(stems, type=lists.type.value_type).take(encoded.indices)
+        yield type(lists).from_arrays(lists.offsets, values, mask=lists.is_null())
 
 
 cloudpickle.register_pickle_by_value(porter)
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
-porter_stems = pandas_udf(_stem_batches, ArrayType(StringType()))
+porter_stems = arrow_udf(_stem_batches, ArrayType(StringType()))
 porter_stems.__doc__ = "Stem every token of every array, keeping order and repeats."
 
 

@@ -39,6 +39,23 @@ def test_cleaned_review_alphabet(spark):
         assert "  " not in r.cleaned_review and r.cleaned_review == r.cleaned_review.strip()
 
 
+def test_stems_keep_nulls_empties_order_and_repeats(spark):
+    df = spark.createDataFrame(
+        [(1, None), (2, []), (3, ["running", None, "caresses", "running"]), (4, ["ponies"])],
+        "id int, t array<string>")
+    got = {r.id: r.s for r in df.select("id", X.porter_stems("t").alias("s")).collect()}
+    assert got == {1: None, 2: [], 3: ["run", None, "caress", "run"], 4: ["poni"]}
+
+
+def test_stems_of_a_sliced_batch(spark):
+    # Many rows in one partition, so Arrow batches start at non-zero offsets.
+    rows = [(i, ["ponies", "running"][: i % 3]) for i in range(25_000)]
+    df = spark.createDataFrame(rows, "id int, t array<string>").coalesce(1)
+    got = {r.id: r.s for r in df.select("id", X.porter_stems("t").alias("s")).collect()}
+    want = {i: ["poni", "run"][: i % 3] for i in range(25_000)}
+    assert got == want
+
+
 def test_remove_stopwords_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([(1, ["the", "food", "was", "not", "good", "food", "ok", "dont"])],
                                "id bigint, tokens array<string>")
