@@ -153,13 +153,16 @@ def class_counts(prepared: DataFrame, label_col: str = "sentiment") -> dict[str,
 
 
 def fit_naive_bayes(prepared: DataFrame, max_features: int = 9000, alpha: float = 1.0,
-                    text_col: str = "Review", label_col: str = "sentiment") -> PipelineModel:
+                    text_col: str = "Review", label_col: str = "sentiment",
+                    terms: list[str] | None = None) -> PipelineModel:
     """Multinomial Naive Bayes on term counts, Laplace smoothing, unsmoothed priors.
 
     ``prepared`` holds ``cleaned_review`` and ``sentiment``; the returned model
-    scores raw text from ``text_col``.
+    scores raw text from ``text_col``.  ``terms`` is the count vocabulary when
+    the caller has already built it from ``prepared``.
     """
-    terms = collect_terms(vocabulary(prepared, max_features))
+    if terms is None:
+        terms = collect_terms(vocabulary(prepared, max_features))
     counts = class_counts(prepared, label_col)
     n = sum(counts.values())
     if min(counts.values()) == 0:
@@ -209,12 +212,15 @@ def naive_bayes_table(prepared: DataFrame, max_features: int = 9000, alpha: floa
 
 def fit_random_forest(train: DataFrame, max_features: int = 9000, trees: int = 100,
                       max_depth: int = 30, seed: int = 42, text_col: str = "Review",
-                      label_col: str = "sentiment") -> PipelineModel:
+                      label_col: str = "sentiment",
+                      terms: list[str] | None = None) -> PipelineModel:
     """Random forest on term counts: Gini, bootstrap, sqrt feature subsets.
 
-    Depth is capped at 30, the deepest tree MLlib builds.
+    Depth is capped at 30, the deepest tree MLlib builds.  ``terms`` is the
+    count vocabulary when the caller has already built it from ``train``.
     """
-    terms = collect_terms(vocabulary(train, max_features))
+    if terms is None:
+        terms = collect_terms(vocabulary(train, max_features))
     cleaner, splitter, cv = _front_stages(text_col, terms)
     data = materialize(_featurize(train.withColumn("label", label_column(label_col)),
                                   [splitter, cv]).select(COUNTS_COL, "label"))

@@ -23,6 +23,7 @@ from tastemeter.operators import models as M
 from tastemeter.operators import profile as P
 from tastemeter.operators import ranking as K
 from tastemeter.operators import text as X
+from tastemeter.operators.features import collect_terms, vocabulary
 from tastemeter.session import materialize
 from tastemeter.sources import tables as S
 
@@ -104,15 +105,17 @@ def train_and_compare(split: DataFrame, trees: int = 100, max_depth: int = 30,
                       folds: int = 5, svm_max_iter: int = 100, seed: int = 42) -> TrainedModels:
     """Fit the forest, Naive Bayes and the calibrated SVM on 'train'; score 'test'.
 
-    The three fits are independent Spark jobs and run concurrently.
+    The forest and Naive Bayes share one count vocabulary, built once.  The
+    three fits are independent Spark jobs and run concurrently.
     """
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     out = TrainedModels()
+    terms = collect_terms(vocabulary(train, max_features=9000))
     fits = {
         "RandomForest": lambda: M.fit_random_forest(train, trees=trees, max_depth=max_depth,
-                                                    seed=seed),
-        "NaiveBayes": lambda: M.fit_naive_bayes(train),
+                                                    seed=seed, terms=terms),
+        "NaiveBayes": lambda: M.fit_naive_bayes(train, terms=terms),
         "SVM": lambda: M.fit_linear_svm(train, folds=folds, seed=seed, max_iter=svm_max_iter),
     }
     with ThreadPoolExecutor(max_workers=len(fits)) as pool:

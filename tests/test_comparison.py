@@ -98,3 +98,11 @@ def test_ties_go_to_model_order(spark, compared):
                                  "Model string, Accuracy double")
     preds = J.best_model_predictions(tied, trained)
     assert preds.select(F.collect_set("Model")).first()[0] == ["NaiveBayes"]
+
+
+def test_forest_and_naive_bayes_share_the_vocabulary(compared):
+    _, trained = compared
+    forest = trained.models["RandomForest"].stages[2].vocabulary
+    bayes = trained.models["NaiveBayes"].stages[2].vocabulary
+    assert forest == bayes == sorted(forest)
+    assert "great" in forest and "" not in forest
