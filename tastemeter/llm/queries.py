@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemeter.llm import language, licenses, mixing, secrets
+from tastemeter.llm import (benchmarks, language, licenses, mixing, passages, secrets, substrings,
+                            toxicity)
+from tastemeter.llm.shared import checkpointed
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +27,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts by kind, their places, and a digest of the base kinds."""
     documents = _table(spark, folder, "documents")
-    found = secrets.findings(documents, secrets.scan_unseen(documents))
+    found = secrets.findings(documents, checkpointed(secrets.scan_unseen(documents)))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
@@ -50,3 +52,29 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     samples = language.learn(documents.filter(~language.held_out()))
     return language.identify_language(documents, samples).select(
         "doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of each document, on the labels' grades: 0 harmless, 1 toxic."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    graded = labels.select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.predict_severity(documents, toxicity.learn(documents, graded))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents: one row for each document and item."""
+    found = benchmarks.find_items(_table(spark, folder, "documents").select("doc_id", "text"),
+                                  _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words each document loses to passages of 50 words that earlier documents have."""
+    return passages.drop_shared_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each document loses to strings of 100 bytes that occur earlier in the corpus."""
+    return substrings.drop_repeated_bytes(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
