@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,13 +129,14 @@ def find_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8,
                 .select("item_id", "text").distinct().collect())
         broadcast = spark.sparkContext.broadcast(sorted((r["item_id"], r["text"]) for r in rows))
 
-        def search(batches: Iterator[pd.DataFrame], broadcast=broadcast) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], broadcast=broadcast) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(broadcast.value)
             for batch in batches:
                 new = [[{"item_id": i, "similarity": score, "word": word} for i, (score, word) in
-                        sorted(index.matches(text, least).items())] for text in batch["text"]]
-                batch[name] = [[*old, *more] for old, more in zip(batch[name], new)]
-                yield batch
+                        sorted(index.matches(text, least).items())] for text in batch.column("text").to_pylist()]
+                place = batch.schema.get_field_index(name)
+                both = [[*old, *more] for old, more in zip(batch.column(place).to_pylist(), new)]
+                yield batch.set_column(place, batch.schema.field(place), pa.array(both, batch.schema.types[place]))
 
-        found = found.mapInPandas(search, found.schema)
+        found = found.mapInArrow(search, found.schema)
     return found

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,13 +127,13 @@ def identify_language(documents: DataFrame, samples: dict[str, str], keys: tuple
     schema = ", ".join([*(f"`{k}` {documents.schema[k].dataType.simpleString()}" for k in keys),
                         "lang_pred string", "score double"])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, alphabet, tables = broadcast.value
         codes_of = np.zeros(0x110000, np.int16)
         for c, i in alphabet.items():
             codes_of[ord(c)] = i
         for batch in batches:
-            plain = [normalised(t) if isinstance(t, str) else "" for t in batch[text]]
+            plain = [normalised(t or "") for t in batch.column(text).to_pylist()]
             parts = [(i, t[a:a + PASSAGE]) for i, t in enumerate(plain) for a in range(0, len(t), PASSAGE)]
             parts.sort(key=lambda part: -len(part[1]))
             total = np.zeros((max(len(names), 2), len(plain)))
@@ -150,12 +150,12 @@ def identify_language(documents: DataFrame, samples: dict[str, str], keys: tuple
             low = np.sort(total, axis=0)
             known = np.array([bool(t) and bool(names) for t in plain])
             score = np.where(known & (low[1] > 0), 1 - low[0] / np.maximum(low[1], 1), 0.0)
-            out = batch[list(keys)].copy()
-            out["lang_pred"] = [names[b] if ok else UNKNOWN for b, ok in zip(best, known)]
-            out["score"] = score
-            yield out
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in keys),
+                 pa.array([names[b] if ok else UNKNOWN for b, ok in zip(best, known)], pa.string()), pa.array(score)],
+                names=[*keys, "lang_pred", "score"])
 
-    return documents.select(*keys, text).mapInPandas(parse, schema)
+    return documents.select(*dict.fromkeys([*keys, text])).mapInArrow(parse, schema)
 
 
 def held_out(key: str | Column = "doc_id") -> Column:

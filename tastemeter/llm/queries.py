@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemeter.llm import (benchmarks, language, licenses, mixing, passages, secrets, substrings,
-                            toxicity)
+from tastemeter.llm import (benchmarks, language, licenses, mixing, nearest, passages, secrets, similar,
+                            substrings, toxicity)
 from tastemeter.llm.shared import checkpointed
 
 
@@ -78,3 +78,16 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     """Bytes each document loses to strings of 100 bytes that occur earlier in the corpus."""
     return substrings.drop_repeated_bytes(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of each document, at a shingle similarity of 0.8 or more."""
+    found = similar.similar_documents(_table(spark, folder, "documents"))
+    names = found.filter("number = class_number").select(
+        "class_number", F.col("doc_id").alias("class_id")).distinct()
+    return found.join(names, "class_number").select("doc_id", "class_id", "links")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
