@@ -96,7 +96,7 @@ def shared_spans(documents: DataFrame, width: int = 50) -> DataFrame:
             yield _ranges(number[late], at[late], width)
 
     places = repeated_marks(documents, word_units, width, reach, across=True)
-    return (documents.join(places, "number").select("number", "text", "places")
+    return (documents.join(places, "number")
             .mapInArrow(windows, "mark long, number long, start int, stop int, hashes binary")
             .repartition("mark").sortWithinPartitions("mark")
             .mapInArrow(compare, "number long, start int, stop int")
@@ -112,7 +112,8 @@ def drop_shared_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     texts lose nothing.  Rows that share an id are ordered by a hash of their texts;
     equal rows are one document and get equal results.
     """
-    documents = numbered(documents).select("number", "doc_id", "text")
+    # Both joins below take the same columns and rows, so that Spark shuffles the texts once.
+    documents = numbered(documents).select("number", "doc_id", "text").filter("number is not null")
     spans = shared_spans(documents, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,5 +138,5 @@ def drop_shared_passages(documents: DataFrame, width: int = 50) -> DataFrame:
                                        "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.join(spans, "number", "left").select("doc_id", "text", "spans")
+    return (documents.join(spans, "number", "left")
             .mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string"))
