@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tastemeter.llm.shared import checkpointed, joined, mixed, runs, sorted_groups
 
 #: Bytes of text that a worker hashes at once.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 #: Marks that one bucket holds on average.
 BUCKET = 100_000
 

@@ -25,7 +25,7 @@ from tastemeter.llm.repeats import byte_units, chosen, chunks, covered, marks, n
 from tastemeter.llm.shared import joined, runs, sorted_groups
 
 #: Marks sorted together, unless one hash has more.
-BLOCK = 200_000
+BLOCK = 50_000
 
 
 def _classes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +59,11 @@ def repeated_windows(text: list[bytes], before: np.ndarray, width: int, reach: i
     mark = start + before
 
     def side(step: int, length: int, room: np.ndarray) -> np.ndarray:
-        at = mark[:, None] + step * np.arange(length) - (step < 0)
-        return np.where(np.arange(length) < room[:, None], data[np.clip(at, 0, len(data) - 1)], 0).astype(np.uint8)
+        out = np.zeros((n, length), np.uint8)
+        for k in range(length):
+            far = room > k
+            out[far, k] = data[mark[far] + step * k - (step < 0)]
+        return out
 
     behind = _classes(side(1, width, sizes - before))
     ahead = _classes(side(-1, reach, before)) if reach else None
@@ -143,7 +146,7 @@ def repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
             yield compare(pa.concat_tables(held).combine_chunks())
 
     places = repeated_marks(documents, byte_units, width, reach, across=False)
-    return (documents.join(places, "number").select("number", "text", "places")
+    return (documents.join(places, "number")
             .mapInArrow(surroundings, "mark long, number long, start int, stop int, before int, around binary")
             .repartition("mark").sortWithinPartitions("mark")
             .mapInArrow(blocks, "number long, start int, stop int")
@@ -159,7 +162,8 @@ def drop_repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
     cut may split a character).  Null and short texts lose nothing.  Rows that share an id
     are ordered by a hash of their texts; equal rows are one document and get equal results.
     """
-    documents = numbered(documents).select("number", "doc_id", "text")
+    # Both joins below take the same columns and rows, so that Spark shuffles the texts once.
+    documents = numbered(documents).select("number", "doc_id", "text").filter("number is not null")
     spans = repeated_spans(documents, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,5 +186,5 @@ def drop_repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
                     "kept": pa.array(kept, pa.binary())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.join(spans, "number", "left").select("doc_id", "text", "spans")
+    return (documents.join(spans, "number", "left")
             .mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
