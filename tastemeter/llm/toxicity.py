@@ -53,8 +53,9 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, penalty: float = 2.0, round
     the words without weight are dropped and the others are freed of most of the
     penalty, which had to be high to choose them but holds their weights down.
     """
-    lengths = np.array([len(t) for t in texts])
-    row, column = np.repeat(np.arange(len(texts)), lengths), np.concatenate([*texts, np.empty(0, np.int64)])
+    lengths = np.array([len(t) for t in texts], np.int64)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    column = np.concatenate([*texts, np.empty(0, np.int32)])
     common = np.flatnonzero(np.bincount(column, minlength=WEIGHTS) >= rare)
     place = np.full(WEIGHTS, -1)
     place[common] = np.arange(len(common))
@@ -105,7 +106,7 @@ def learn(documents: DataFrame, graded: DataFrame, rows: int = 8_000) -> tuple[n
     found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .mapInPandas(read, "doc_id long, grade int, words array<int>").toPandas()
              .sort_values("doc_id", kind="stable"))
-    return fit([np.array(x, np.int64) for x in found["words"]], found["grade"].to_numpy(np.int64))
+    return fit([np.array(x, np.int32) for x in found["words"]], found["grade"].to_numpy(np.int64))
 
 
 def predict_severity(documents: DataFrame, model: tuple[np.ndarray, np.ndarray],
