@@ -102,6 +102,7 @@ def running_totals(steps: DataFrame, ranges: int = 256) -> DataFrame:
     spark = steps.sparkSession
     levels = [i / ranges for i in range(1, ranges)]
     cuts = steps.agg(F.percentile_approx("score", levels, 10 * ranges)).first()[0] or []
+    cuts = cuts or [0.0]  # no scores: the ranges stay empty, but two of them are needed
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="__r",
                           handleInvalid="keep").transform(steps)

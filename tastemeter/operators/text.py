@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tastemeter.functions import porter
 from tastemeter.functions import text as T
-from tastemeter.session import ensure_parallelism
 
 # Distinct words remembered per task; review vocabularies repeat heavily.
 STEM_CACHE_SIZE = 200_000
@@ -84,13 +83,13 @@ def remove_stopwords(df: DataFrame, tokens_col: str = "tokens", out_col: str = "
 
 def stem_tokens(df: DataFrame, tokens_col: str = "tokens", out_col: str = "stems") -> DataFrame:
     """Replace each token by its Porter stem (see ``tastemeter.functions.porter``)."""
-    return ensure_parallelism(df).withColumn(out_col, porter_stems(F.col(tokens_col)))
+    return df.withColumn(out_col, porter_stems(F.col(tokens_col)))
 
 
 def preprocess_text(df: DataFrame, text_col: str = "Review",
                     out_col: str = "cleaned_review") -> DataFrame:
     """Add the cleaned text: tokenised, stop words removed, stemmed, space-joined."""
-    return ensure_parallelism(df).withColumn(out_col, cleaned_text(text_col))
+    return df.withColumn(out_col, cleaned_text(text_col))
 
 
 def review_length(df: DataFrame, text_col: str = "Review",

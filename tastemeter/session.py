@@ -1,59 +1,35 @@
-"""Session-level helpers: checkpointing, persistence and input parallelism."""
+"""Session-level helpers: the shared folder and rows computed once."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, or None when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+import tempfile
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for reuse by several later actions.
-
-    With a checkpoint folder configured the rows are written there and the
-    lineage is cut, so a lost executor does not force a recomputation from the
-    raw input.  Without one the rows are persisted (memory, then disk) and Spark
-    recomputes lost blocks from lineage.
-    """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before costly row work.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all executors can read.
 
-    A single large Parquet row group or an unsplittable CSV gives one task for
-    all rows; the Python stemmer would then run on one core.  Inputs that are
-    already split widely (the usual case on a cluster) are left alone, so no
-    shuffle is added there.
+    A session on one machine without that setting gets a new folder of its own; a
+    cluster session without it is an error, because executors could not read each
+    other's files.
     """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoint-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
-def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer partitions for a small cached input of ``rows`` rows, without a shuffle.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, for reuse by several later actions.
 
-    Iterative trainers run one Spark job per step; on a small input the cost
-    of scheduling many near-empty tasks per job dominates.  Large inputs keep
-    their partitioning (one partition per ``rows_per_partition`` rows at most
-    merged), so the work still spreads over the cluster.
+    Later steps read files that outlive a lost executor, and that stay as they are
+    when a table that ``df`` was read from changes.
     """
-    wanted = max(1, -(-rows // rows_per_partition))
-    if df.rdd.getNumPartitions() > wanted:
-        return df.coalesce(wanted)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

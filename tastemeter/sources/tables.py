@@ -9,11 +9,13 @@ A *location* names a table in one of three ways:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemeter.operators.cleaning import clean_text, coerce_ratings, normalize_columns
+from tastemeter.session import materialize
 
 
 def table_path(folder: str, name: str) -> str:
@@ -49,12 +51,15 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
         df = read_location(spark, location)
         df.schema  # resolves the relation, raising when the table is absent
         return df
-    except AnalysisException:
-        return None
-    except Exception as exc:  # JDBC drivers raise their own errors for absent tables
-        if location.startswith("jdbc:"):
+    except AnalysisException as error:
+        # A path without files, or with none that hold rows, has no table yet.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    except Exception as error:  # JDBC drivers raise their own errors for absent tables
+        if location.startswith("jdbc:") and re.search("not exist|n't exist|not found|no such table", str(error), re.I):
             return None
-        raise exc
+        raise
 
 
 def append_table(df: DataFrame, location: str, **jdbc_options) -> None:
@@ -76,8 +81,6 @@ def replace_table(df: DataFrame, location: str, **jdbc_options) -> tuple[int, in
     table it replaces, its rows are materialised first, since a Parquet path
     cannot be overwritten while it is being read.
     """
-    from tastemeter.session import materialize
-
     spark = df.sparkSession
     existing = read_if_exists(spark, location)
     before = 0 if existing is None else existing.count()
@@ -145,8 +148,3 @@ def read_reviews_query(spark: SparkSession, query: str, url: str | None = None,
         raw = spark.sql(query)
     df = normalize_columns(raw)
     return clean_text(coerce_ratings(df, "Rating", "Rating"), "Review")
-
-
-def newest_rows(df: DataFrame, since_id: int, id_col: str = "id") -> DataFrame:
-    """Rows with an id above ``since_id`` (pushed down to the scan as a filter)."""
-    return df.filter(F.col(id_col) > since_id)

@@ -111,3 +111,9 @@ def test_best_model_ties_follow_model_order(spark):
     cmp = spark.createDataFrame([("SVM", 0.9), ("NaiveBayes", 0.9), ("RandomForest", 0.8)],
                                 "Model string, Accuracy double")
     assert E.best_model(cmp).first().Model == "NaiveBayes"
+
+
+def test_no_scores_give_no_curve_and_no_area(spark):
+    none = spark.createDataFrame([("Positive", None), ("Negative", None)], "actual string, p_positive double")
+    assert E.roc_curve(none).count() == 0
+    assert E.roc_auc(none).first()[0] is None

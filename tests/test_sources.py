@@ -63,33 +63,36 @@ def _csv_parts(folder):
     return [f for f in os.listdir(folder) if f.endswith(".csv")]
 
 
-def test_csv_over_the_bound_is_written_per_partition(spark, scratch):
+def test_csv_has_one_file_per_partition_at_any_size(spark, scratch):
     df = spark.createDataFrame([(i, f"Venue {i}", f"review, line {i}\nmore", str(i % 5 + 1))
                                 for i in range(1, 41)],
                                "row_no bigint, Restaurant string, Review string, Rating string")
-    CSV.write_reviews_csv(df.repartition(4), f"{scratch}/one")
-    assert len(_csv_parts(f"{scratch}/one")) == 1
-    CSV.write_reviews_csv(df.repartition(4), f"{scratch}/many", single_file_rows=10)
-    assert len(_csv_parts(f"{scratch}/many")) == 4
-    back = CSV.read_reviews_csv(spark, f"{scratch}/many")
-    assert sorted(back.collect()) == sorted(df.collect())
+    for parts, rows in ((1, df), (4, df), (4, df.limit(8))):
+        path = f"{scratch}/{parts}-{rows.count()}"
+        CSV.write_reviews_csv(rows.repartition(parts), path)
+        assert len(_csv_parts(path)) == parts
+        assert sorted(CSV.read_reviews_csv(spark, path).collect()) == sorted(rows.collect())
 
 
-def test_export_skips_empty_and_splits_large_results(spark, scratch):
+def test_export_replaces_results_that_are_now_empty(spark, scratch):
     from tastemeter.sources.export import export_results
 
-    small = spark.createDataFrame([("a", 1)], "k string, v int")
-    large = spark.range(30).repartition(3)
-    empty = spark.createDataFrame([], "k string")
-    written = export_results({"small": small, "large": large, "empty": empty}, scratch,
-                             single_file_rows=10)
-    assert sorted(written) == ["large", "small"]
-    assert len(_csv_parts(written["small"])) == 1
-    assert len(_csv_parts(written["large"])) == 3
-    back = spark.read.option("header", True).csv(written["large"])
+    rows, none = spark.range(30).repartition(3), spark.range(0)
+    written = export_results({"a": rows, "b": rows, "c": None}, scratch)
+    assert sorted(written) == ["a", "b"] and len(_csv_parts(written["a"])) == 3
+    export_results({"a": none, "b": rows}, scratch)
+    assert spark.read.option("header", True).schema("id int").csv(written["a"]).count() == 0
+    back = spark.read.option("header", True).csv(written["b"])
     assert sorted(int(r.id) for r in back.collect()) == list(range(30))
 
 
+def test_a_damaged_table_is_not_taken_for_an_absent_one(spark, scratch):
+    assert S.read_if_exists(spark, f"{scratch}/none.parquet") is None
+    spark.range(3).write.csv(f"{scratch}/text.parquet")
+    with pytest.raises(Exception):
+        S.read_if_exists(spark, f"{scratch}/text.parquet")
+
+
 def _feed(spark):
     return spark.createDataFrame(
         [(1, "a.csv", "Cafe", "Lovely food and friendly staff", "5"),
