@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -38,14 +39,23 @@ def usable_feed(feed: DataFrame) -> DataFrame:
             .withColumnRenamed("__rating", "rating_value"))
 
 
+def with_line_numbers(feed: DataFrame, id_col: str = "row_no") -> DataFrame:
+    """Number the lines of a plain export, once, so that every later step sees the same ids."""
+    if id_col in feed.columns:
+        return feed
+    return materialize(feed.withColumn(id_col, F.monotonically_increasing_id() + 1))
+
+
 def prepare_reviews(feed: DataFrame, max_rows: int | None = None, seed: int = 42,
                     id_col: str = "row_no") -> DataFrame:
     """Labelled, cleaned rows: ``id, Review, Rating, cleaned_review, sentiment``.
 
     Lenient rating parse, usable text, neutral (3) ratings dropped, then the
     optional seeded cap of ``max_rows``, then text cleaning.  Cheap filters
-    and the cap run before the stemmer.
+    and the cap run before the stemmer.  A plain export has no ``id_col`` and gets
+    line numbers first.
     """
+    feed = with_line_numbers(feed, id_col)
     kept = usable_feed(feed).filter(F.col("rating_value") != 3)
     rows = kept.select(F.col(id_col).alias("id"), "Review",
                        F.col("rating_value").alias("Rating"),
@@ -237,7 +247,8 @@ def profile_results(feed: DataFrame) -> dict[str, DataFrame]:
         "missing_values": P.column_profile(feed, missing_only=True),
         "cleaning_funnel": P.cleaning_funnel(feed),
         "describe_numeric": P.describe_numeric(
-            usable.drop("Rating").withColumnRenamed("rating_value", "Rating")),
+            usable.drop("Rating").withColumnRenamed("rating_value", "Rating"),
+            [c for c in ("Rating", "Pictures") if c == "Rating" or c in feed.columns]),
         "rating_distribution": P.rating_distribution(usable, "rating_value"),
         "length_histogram": P.length_histogram(lengths),
         "length_density": P.length_density(lengths),
@@ -258,12 +269,17 @@ def mining_results(prepared: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def analyze_prepared(prepared: DataFrame, **train_options) -> Analysis:
-    """Split, train, evaluate, explain and mine an already prepared review set."""
+def analyze_prepared(prepared: DataFrame, max_rows: int | None = None, **train_options) -> Analysis:
+    """Split, train, evaluate, explain and mine an already prepared review set.
+
+    ``max_rows`` bounds the labelled rows that the models are fitted and compared
+    on; words, aspects and complaints are always counted over all rows.
+    """
     if prepared.isEmpty():
         raise ValueError("no usable labelled reviews to analyse")
     prepared = materialize(prepared)
-    comparison, trained = model_comparison(prepared, **train_options)
+    labelled = prepared if max_rows is None else K.sample_reviews(prepared, max_rows)
+    comparison, trained = model_comparison(labelled, **train_options)
     comparison = materialize(comparison)
     name, model = best_of(comparison, trained)
     best_scored = trained.scored[name]
@@ -287,12 +303,20 @@ def analyze_reviews(feed: DataFrame, max_rows: int | None = None, **train_option
     if feed.isEmpty():
         raise ValueError("the review input has no rows")
     C.require_columns(feed)
+    feed = with_line_numbers(feed)
     profile = profile_results(feed)
-    analysis = analyze_prepared(prepare_reviews(feed, max_rows), **train_options)
+    analysis = analyze_prepared(prepare_reviews(feed), max_rows, **train_options)
     analysis.results = {**profile, **analysis.results}
     return analysis
 
 
+def all_results(analysis: Analysis) -> DataFrame:
+    """Every named result in one table: ``result`` and ``row``, the row's columns as JSON."""
+    tables = [df.select(F.lit(name).alias("result"), F.to_json(F.struct("*")).alias("row"))
+              for name, df in sorted(analysis.results.items())]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def stored_as_feed(stored: DataFrame) -> DataFrame:
     """Stored reviews in the feed layout, strictly cleaned (valid numbers, usable text)."""
     df = C.normalize_columns(stored)

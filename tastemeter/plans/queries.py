@@ -240,7 +240,7 @@ def prepare_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_reviews(spark: SparkSession, folder: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """At most ``n`` prepared rows, sampled repeatably."""
-    return K.sample_reviews(_prepared(spark, folder), n, seed)
+    return J.prepare_reviews(_feed(spark, folder), max_rows=n, seed=seed)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,6 +454,5 @@ def feature_importance_if_best(spark: SparkSession, folder: str, **train_options
 
 
 def analyze_reviews(spark: SparkSession, folder: str, **train_options) -> DataFrame:
-    """The whole analysis of the feed; returns its model comparison."""
-    analysis = J.analyze_reviews(_feed(spark, folder), **train_options)
-    return analysis.results["models_comparison"]
+    """The whole analysis of the feed: every named result, a row of it as JSON in each row."""
+    return J.all_results(J.analyze_reviews(_feed(spark, folder), **train_options))
