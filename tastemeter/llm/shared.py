@@ -2,39 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 
-#: A word: a run of anything but ASCII white space (space, tab to carriage return).
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, which all executors can read.
-
-    A session on one machine without that setting gets a new folder of its own; a
-    cluster session without it is an error, because executors could not read each
-    other's files.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoint-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+from tastemeter.session import checkpoint_dir as shared_folder
+from tastemeter.session import materialize as checkpointed
 
+__all__ = ["WORD", "checkpointed", "joined", "mixed", "runs", "shared_folder", "sorted_groups"]
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder; later steps read files that outlive a lost executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+#: A word: a run of anything but ASCII white space (space, tab to carriage return).
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
