@@ -163,6 +163,10 @@ def test_score_pending_writes_nothing_when_none_pending(spark, scratch):
     again = J.score_pending(pending, model, target, skip_scored=spark.read.parquet(target))
     assert again.count() == 0
     assert spark.read.parquet(target).count() == 2
+    more = pending.union(spark.createDataFrame([(7, "good", None)], pending.schema))
+    left = J.score_pending(more, model, target, skip_scored=spark.read.parquet(target))
+    assert [r.id for r in left.collect()] == [7]  # still there after the append to the table it was compared with
+    assert spark.read.parquet(target).count() == 3
 
 
 def test_replace_table_reloads_from_itself(spark, scratch):
