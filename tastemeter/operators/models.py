@@ -36,7 +36,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemeter.operators.features import collect_terms, idf_weights, vocabulary
@@ -181,33 +181,18 @@ def fit_naive_bayes(prepared: DataFrame, max_features: int = 9000, alpha: float
     return PipelineModel([cleaner, splitter, cv, nb, decision])
 
 
-def naive_bayes_table(prepared: DataFrame, max_features: int = 9000, alpha: float = 1.0,
-                      label_col: str = "sentiment") -> DataFrame:
-    """The Naive Bayes parameters as a table, computed with grouped counts.
+def naive_bayes_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The parameters of a fitted Naive Bayes pipeline, one row per vocabulary term.
 
-    One row per vocabulary term: ln((N_tc + alpha) / (N_c + alpha V)) per class
-    and the unsmoothed log priors.  The vocabulary (at most ``max_features``
-    rows) is broadcast to filter the exploded terms.
+    ln((N_tc + alpha) / (N_c + alpha V)) per class, and the unsmoothed log priors.
     """
-    vocab = vocabulary(prepared, max_features).select("term")
-    v = vocab.agg(F.count("*")).scalar()
-    terms = prepared.select(label_col, F.explode(F.split("cleaned_review", " ")).alias("term"))
-    per_term = (terms.join(F.broadcast(vocab), "term")
-                .groupBy("term").agg(F.count_if(F.col(label_col) == LABELS[0]).alias("n_neg"),
-                                     F.count_if(F.col(label_col) == LABELS[1]).alias("n_pos")))
-    per_term = vocab.join(per_term, "term", "left").na.fill(0, ["n_neg", "n_pos"])
-    tot_neg = per_term.agg(F.sum("n_neg")).scalar()
-    tot_pos = per_term.agg(F.sum("n_pos")).scalar()
-    rows = prepared.agg(F.count("*").alias("n"),
-                        F.count_if(F.col(label_col) == LABELS[0]).alias("neg"),
-                        F.count_if(F.col(label_col) == LABELS[1]).alias("pos"))
-    n_rows = rows.select("n").scalar()
-    return per_term.select(
-        "term",
-        F.log((F.col("n_neg") + alpha) / (tot_neg + alpha * v)).alias("log_prob_negative"),
-        F.log((F.col("n_pos") + alpha) / (tot_pos + alpha * v)).alias("log_prob_positive"),
-        F.log(rows.select("neg").scalar() / n_rows).alias("log_prior_negative"),
-        F.log(rows.select("pos").scalar() / n_rows).alias("log_prior_positive"))
+    terms, bayes, decision = model.stages[2].vocabulary, model.stages[3], model.stages[4]
+    priors = [float(p) + s for p, s in zip(bayes.pi, decision.getOrDefault(decision.shift))]
+    rows = [(term, float(negative), float(positive), *priors)
+            for term, negative, positive in zip(terms, *bayes.theta.toArray())]
+    return spark.createDataFrame(
+        rows, "term string, log_prob_negative double, log_prob_positive double, "
+              "log_prior_negative double, log_prior_positive double")
 
 
 def fit_random_forest(train: DataFrame, max_features: int = 9000, trees: int = 100,

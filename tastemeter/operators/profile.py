@@ -2,14 +2,15 @@
 
 Every profile is one aggregation with partial (map-side) combining, so each
 task sends a handful of rows to the final stage whatever the input size.
-Totals that a result divides by are scalar subqueries, planned once.
+Totals, minima and maxima that a result needs come from its small grouped counts,
+so the input is read once.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemeter.functions import ratings as R
@@ -98,20 +99,15 @@ def describe_numeric(df: DataFrame, columns=("Rating", "Pictures")) -> DataFrame
     Quartiles use Spark's exact ``percentile``, which keeps a count per distinct
     value; ratings and picture counts have few distinct values.
     """
-    parts = []
+    stats = []
     for c in columns:
         v = F.col(c).cast("double")
         q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        parts.append(df.agg(
+        stats.append(F.struct(
             F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("q"),
-            F.max(v).alias("max")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("column", "count", "mean", "std", "min",
-                      F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                      F.col("q")[2].alias("p75"), "max")
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q[0].alias("p25"),
+            q[1].alias("p50"), q[2].alias("p75"), F.max(v).alias("max")))
+    return df.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
 
 
 def column_profile(df: DataFrame, missing_only: bool = False) -> DataFrame:
@@ -131,8 +127,8 @@ def column_profile(df: DataFrame, missing_only: bool = False) -> DataFrame:
 
 def rating_distribution(df: DataFrame, rating_col: str = "rating") -> DataFrame:
     """Rows per rating value with its share of all rows (1 decimal)."""
-    total = df.agg(F.count("*")).scalar()
     counts = df.groupBy(F.col(rating_col).alias("rating")).agg(F.count("*").alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
     return counts.select("rating", "count", percent("count", total).alias("percentage"))
 
 
@@ -157,21 +153,23 @@ def length_histogram(lengths: DataFrame, length_col: str = "review_length",
     lands in the wrong bin through rounding.  When min equals max the range is
     widened by 0.5 each way, which puts every value in the middle bin.
     """
-    values = lengths.select(F.col(length_col).cast("bigint").alias("len")).filter("len IS NOT NULL")
-    stats = values.agg(F.min("len").alias("mn"), F.max("len").alias("mx"))
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
-    span = mx - mn
-    lo = F.when(span == 0, mn - 0.5).otherwise(mn.cast("double"))
-    width = F.when(span == 0, F.lit(1.0)).otherwise(span.cast("double")) / bins
+    by_length = (lengths.groupBy(F.col(length_col).cast("bigint").alias("len"))
+                 .agg(F.count("*").alias("cnt")).filter("len IS NOT NULL"))
+    everything = Window.partitionBy()
+    ranged = by_length.select("len", "cnt", F.min("len").over(everything).alias("mn"),
+                              F.max("len").over(everything).alias("mx"))
+    span = F.col("mx") - F.col("mn")
     bin_no = F.when(span == 0, F.lit(bins // 2 + 1)).otherwise(
-        F.least(F.floor((F.col("len") - mn) * bins / span) + 1, F.lit(bins)))
-    counts = values.groupBy(bin_no.cast("int").alias("bin")).agg(F.count("*").alias("cnt"))
-    grid = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return (grid.join(F.broadcast(counts), "bin", "left")
-            .select("bin", (lo + (F.col("bin") - 1) * width).alias("lo"),
-                    (lo + F.col("bin") * width).alias("hi"),
-                    F.coalesce("cnt", F.lit(0)).cast("bigint").alias("count")))
+        F.least(F.floor((F.col("len") - F.col("mn")) * bins / span) + 1, F.lit(bins)))
+    counts = ranged.agg(F.min("mn").alias("mn"), F.max("mx").alias("mx"), *[
+        F.coalesce(F.sum(F.when(bin_no == i, F.col("cnt"))), F.lit(0)).alias(f"b{i}")
+        for i in range(1, bins + 1)])
+    lo = F.when(span == 0, F.col("mn") - 0.5).otherwise(F.col("mn").cast("double"))
+    width = F.when(span == 0, F.lit(1.0)).otherwise(span.cast("double")) / bins
+    return (counts.select(lo.alias("lo"), width.alias("width"), F.posexplode(
+                F.array(*[f"b{i}" for i in range(1, bins + 1)])).alias("i", "count"))
+            .select((F.col("i") + 1).alias("bin"), (F.col("lo") + F.col("i") * F.col("width")).alias("lo"),
+                    (F.col("lo") + (F.col("i") + 1) * F.col("width")).alias("hi"), "count"))
 
 
 def length_density(lengths: DataFrame, length_col: str = "review_length", points: int = 200,
@@ -183,26 +181,25 @@ def length_density(lengths: DataFrame, length_col: str = "review_length", points
     grid points through a generator, and a grouped sum adds the contributions.
     The work grows with distinct lengths times grid points, not with rows.
     """
-    values = lengths.select(F.col(length_col).cast("double").alias("len")).filter("len IS NOT NULL")
-    stats = values.agg(F.count("*").alias("n"), F.stddev_samp("len").alias("s"),
-                       F.min("len").alias("mn"), F.max("len").alias("mx"))
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    # A zero or undefined deviation has no density; filtering before the
-    # kernel also keeps the division by h well defined.
-    distinct = (values.groupBy("len").agg(F.count("*").alias("mult"))
-                .filter(s.isNotNull() & (s > 0)))
-    grid = distinct.select(
-        "len", "mult", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-    x = mn + F.col("j") * (mx - mn) / (points - 1)
-    contrib = F.col("mult") * F.exp(-F.pow(x - F.col("len"), 2) / (2 * h * h))
-    dens = grid.groupBy("j").agg(F.sum(contrib).alias("k"))
-    density = F.col("k") / (n * h * math.sqrt(2 * math.pi))
-    return dens.select(x.alias("x"), density.alias("density"),
-                       (density * n * (mx - mn) / bins).alias("scaled_count"))
+    by_length = (lengths.groupBy(F.col(length_col).cast("double").alias("len"))
+                 .agg(F.count("*").alias("mult")).filter("len IS NOT NULL"))
+    everything = Window.partitionBy()
+    total = F.sum("mult").over(everything)
+    measured = by_length.select(
+        "len", "mult", total.alias("n"), F.min("len").over(everything).alias("mn"),
+        F.max("len").over(everything).alias("mx"),
+        (F.sum(F.col("mult") * F.col("len")).over(everything) / total).alias("mean"))
+    squares = F.sum(F.col("mult") * F.pow(F.col("len") - F.col("mean"), 2)).over(everything)
+    # One row, or equal lengths, have no deviation and so no density.
+    spread = measured.withColumn("s", F.sqrt(squares / F.nullif(F.col("n") - 1, F.lit(0)))).filter("s > 0")
+    grid = spread.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    h = F.col("s") * F.pow("n", F.lit(-0.2))
+    x = F.col("mn") + F.col("j") * (F.col("mx") - F.col("mn")) / (points - 1)
+    kernel = F.col("mult") * F.exp(-F.pow(x - F.col("len"), 2) / (2 * h * h))
+    density = F.sum(kernel / (F.col("n") * h * math.sqrt(2 * math.pi)))
+    return grid.groupBy(x.alias("x")).agg(
+        density.alias("density"),
+        (density * F.first(F.col("n") * (F.col("mx") - F.col("mn")) / bins)).alias("scaled_count"))
 
 
 # Quantile levels reported for review lengths.

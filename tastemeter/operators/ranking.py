@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemeter.functions import ratings as R
 from tastemeter.functions import text as T
+from tastemeter.session import materialize
 
 
 def preview(df: DataFrame, n: int = 5, id_col: str = "id") -> DataFrame:
@@ -56,11 +57,12 @@ def top_restaurants_ignoring_case(df: DataFrame, k: int = 10,
     """The ``k`` largest venue groups, names equal ignoring case, accents and trailing spaces.
 
     Grouping uses a Unicode collation, so the comparison follows the Unicode
-    collation algorithm rather than ad-hoc folding.  Null is one group.
+    collation algorithm rather than ad-hoc folding.  Null is one group.  Rows are
+    first counted per exact spelling, so that only the spellings are collated.
     """
-    key = F.collate(F.col(name_col), collation)
-    groups = df.groupBy(key.alias("__k")).agg(
-        F.min(name_col).alias("restaurant_name"), F.count("*").alias("review_count"))
+    spellings = df.groupBy(F.col(name_col).alias("name")).agg(F.count("*").alias("rows"))
+    groups = spellings.groupBy(F.collate("name", collation).alias("__k")).agg(
+        F.min("name").alias("restaurant_name"), F.sum("rows").alias("review_count"))
     order = [F.desc("review_count"), F.asc_nulls_last(F.lower("restaurant_name")),
              F.asc_nulls_last("restaurant_name")]
     top = groups.orderBy(*order).limit(k)
@@ -96,47 +98,53 @@ def _largest_remainder(counts: dict[str, int], total: int) -> dict[str, int]:
     return quota
 
 
+def _nth_lowest(hashes: DataFrame, n: int, bits: int = 12, few: int = 10_000) -> int:
+    """The ``n``-th lowest of the 63-bit hashes in column ``h``.
+
+    One pass counts the rows of up to 2**bits equal ranges; the next looks only inside the
+    range where the n-th lies, until a range is small enough to sort.
+    """
+    shift = 63
+    while True:
+        shift = max(shift - bits, 0)
+        key = F.shiftright("h", shift)
+        for value, size in hashes.groupBy(key.alias("range")).count().orderBy("range").collect():
+            if n <= size:
+                break
+            n -= size
+        if shift == 0:
+            return value
+        hashes = hashes.filter(key == value)
+        if size <= few:
+            return hashes.orderBy("h").limit(n).agg(F.max("h")).first()[0]
+
+
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     label_col: str = "sentiment", id_col: str = "id",
-                     hash_bits: int = 12) -> DataFrame:
+                     label_col: str = "sentiment", id_col: str = "id") -> DataFrame:
     """Add ``split`` ('train' or 'test'): exactly ceil(test_size * n) test rows.
 
     Test rows are shared between labels by largest remainder.  When a label has
     a single row, or a side would get fewer rows than there are labels, labels
     are ignored.  Within a label the rows with the lowest seeded hashes are the
-    test rows.
+    test rows.  Ids are unique; rows that do share one stay on one side.
 
-    The exact within-label rank is computed without a window over a whole label
-    (one task per label): rows go to 2**hash_bits buckets by the top bits of
-    their hash, per-bucket counts (a small table) give each bucket's offset, and
-    the rank inside a bucket comes from a window partitioned by label and bucket.
+    Only labels and hashes are read to find the highest hash of each label's test
+    rows.  The rows themselves are then marked by a comparison, without a shuffle.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
+    h = F.shiftrightunsigned(seeded_hash(seed, id_col, "split:"), 1)
+    hashes = materialize(df.select(F.col(label_col).alias("label"), h.alias("h")))
+    counts = {r[0]: r[1] for r in hashes.groupBy("label").count().collect()}
     n = sum(counts.values())
     if n == 0:
         return df.withColumn("split", F.lit("test"))
     n_test = math.ceil(test_size * n)
     n_train = n - n_test
-    stratify = (min(counts.values()) >= 2 and n_test >= len(counts) and n_train >= len(counts))
-    quotas = _largest_remainder(counts, n_test) if stratify else {None: n_test}
-
-    group = F.col(label_col) if stratify else F.lit(None).cast("string")
-    h = seeded_hash(seed, id_col, "split:")
-    hashed = df.withColumn("__g", group).withColumn("__h", h).withColumn(
-        "__b", F.shiftrightunsigned(F.col("__h"), 64 - hash_bits) if hash_bits else F.lit(0))
-    per_bucket = hashed.groupBy("__g", "__b").agg(F.count("*").alias("__cnt"))
-    offsets = per_bucket.withColumn(
-        "__off", F.sum("__cnt").over(Window.partitionBy("__g").orderBy("__b")) - F.col("__cnt"))
-    quota_rows = [(k, v) for k, v in quotas.items()]
-    quota_df = df.sparkSession.createDataFrame(quota_rows, "__g string, __quota bigint")
-    w = Window.partitionBy("__g", "__b").orderBy("__h", id_col)
-    offsets = offsets.drop("__cnt").withColumnRenamed("__g", "__og").withColumnRenamed("__b", "__ob")
-    ranked = (hashed.join(F.broadcast(offsets), F.col("__g").eqNullSafe(F.col("__og"))
-                          & (F.col("__b") == F.col("__ob")))
-              .join(F.broadcast(quota_df.withColumnRenamed("__g", "__qg")),
-                    F.col("__g").eqNullSafe(F.col("__qg")))
-              .drop("__og", "__ob", "__qg")
-              .withColumn("__rank", F.col("__off") + F.row_number().over(w)))
-    return (ranked.withColumn("split", F.when(F.col("__rank") <= F.col("__quota"), "test")
-                              .otherwise("train"))
-            .drop("__g", "__h", "__b", "__off", "__quota", "__rank"))
+    if min(counts.values()) >= 2 and n_test >= len(counts) and n_train >= len(counts):
+        is_test = F.lit(False)
+        for label, quota in _largest_remainder(counts, n_test).items():
+            if quota:
+                cut = _nth_lowest(hashes.filter(F.col("label").eqNullSafe(F.lit(label))), quota)
+                is_test |= F.col(label_col).eqNullSafe(F.lit(label)) & (h <= cut)
+    else:
+        is_test = h <= _nth_lowest(hashes, n_test)
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))

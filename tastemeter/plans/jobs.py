@@ -138,8 +138,11 @@ def train_and_compare(split: DataFrame, trees: int = 100, max_depth: int = 30,
 
 
 def model_comparison(prepared: DataFrame, **train_options) -> tuple[DataFrame, TrainedModels]:
-    """Stratified split of prepared rows, three models, one metrics row per model."""
-    split = materialize(K.stratified_split(prepared))
+    """Stratified split of prepared rows, three models, one metrics row per model.
+
+    The rows are read several times; hand in rows that are already computed.
+    """
+    split = K.stratified_split(prepared)
     trained = train_and_compare(split, **train_options)
     scored = {name: materialize(df) for name, df in trained.scored.items()}
     trained.scored = scored
@@ -278,7 +281,7 @@ def analyze_prepared(prepared: DataFrame, max_rows: int | None = None, **train_o
     if prepared.isEmpty():
         raise ValueError("no usable labelled reviews to analyse")
     prepared = materialize(prepared)
-    labelled = prepared if max_rows is None else K.sample_reviews(prepared, max_rows)
+    labelled = prepared if max_rows is None else materialize(K.sample_reviews(prepared, max_rows))
     comparison, trained = model_comparison(labelled, **train_options)
     comparison = materialize(comparison)
     name, model = best_of(comparison, trained)

@@ -305,14 +305,15 @@ def naive_bayes_parameters(spark: SparkSession, folder: str,
 
     With ``model_dir`` the fitted scoring model is saved there.
     """
-    prepared = materialize(_prepared(spark, folder))
+    model = _nb_model(spark, folder)
     if model_dir:
-        M.save_model(M.fit_naive_bayes(prepared), model_dir)
-    return M.naive_bayes_table(prepared)
+        M.save_model(model, model_dir)
+    return M.naive_bayes_table(spark, model)
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(K.stratified_split(materialize(_prepared(spark, folder))))
+    return K.stratified_split(materialize(
+        _prepared(spark, folder).select("id", "cleaned_review", "sentiment")))
 
 
 def random_forest_test_scores(spark: SparkSession, folder: str, model_dir: str | None = None,
@@ -352,7 +353,7 @@ def feature_importance(spark: SparkSession, folder: str, trees: int = 100,
 
 
 def _nb_model(spark: SparkSession, folder: str):
-    return M.fit_naive_bayes(materialize(_prepared(spark, folder)))
+    return M.fit_naive_bayes(materialize(_prepared(spark, folder).select("cleaned_review", "sentiment")))
 
 
 def predict_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,22 +69,23 @@ def test_naive_bayes_probabilities(spark, train):
 
 
 def test_naive_bayes_table_matches_closed_form(spark, train):
-    got = {r.term: r for r in M.naive_bayes_table(train).collect()}
+    got = {r.term: r for r in M.naive_bayes_table(spark, M.fit_naive_bayes(train)).collect()}
     v = 4
     assert got["good"].log_prob_positive == pytest.approx(math.log((3 + 1) / (5 + v)))
     assert got["bad"].log_prob_negative == pytest.approx(math.log((1 + 1) / (2 + v)))
     assert got["staff"].log_prior_positive == pytest.approx(math.log(2 / 3))
 
 
-def test_mllib_theta_equals_table(spark, train):
-    model = M.fit_naive_bayes(train)
-    nb = model.stages[3]
-    terms = model.stages[2].vocabulary
-    table = {r.term: r for r in M.naive_bayes_table(train).collect()}
-    theta = nb.theta.toArray()
-    for j, t in enumerate(terms):
-        assert theta[0][j] == pytest.approx(table[t].log_prob_negative)
-        assert theta[1][j] == pytest.approx(table[t].log_prob_positive)
+def test_naive_bayes_table_equals_counts_of_every_term(spark, train):
+    words = {c: " ".join(r[2] for r in TRAIN if r[3] == c).split() for c in M.LABELS}
+    vocabulary = sorted(set(words["Negative"] + words["Positive"]))
+    got = {r.term: r for r in M.naive_bayes_table(spark, M.fit_naive_bayes(train)).collect()}
+    assert sorted(got) == vocabulary
+    for term, row in got.items():
+        for label, value in (("Negative", row.log_prob_negative), ("Positive", row.log_prob_positive)):
+            share = (words[label].count(term) + 1) / (len(words[label]) + len(vocabulary))
+            assert value == pytest.approx(math.log(share))
+        assert row.log_prior_negative == pytest.approx(math.log(1 / 3))
 
 
 def test_saved_model_scores_the_same(spark, train, scratch):
@@ -137,3 +139,49 @@ def test_platt_sigmoid_is_monotone(spark):
     rows = [(float(m), 1.0 if m > 0 else 0.0) for m in range(-5, 6)] + [(0.5, 0.0), (-0.5, 1.0)]
     a, b = M.platt_sigmoid(spark.createDataFrame(rows, "margin double, label double"))
     assert a < 0
+
+
+def test_platt_sigmoid_equals_newton_on_the_targets(spark):
+    rng = np.random.default_rng(3)
+    y = (rng.random(200) < 0.6).astype(float)
+    m = rng.normal(size=200) + 1.2 * (2 * y - 1)
+    pos, neg = y.sum(), (1 - y).sum()
+    target = np.where(y == 1, (pos + 1) / (pos + 2), 1 / (neg + 2))
+    x, w = np.column_stack([m, np.ones(200)]), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (target - p))
+    rows = spark.createDataFrame([(float(a), float(b)) for a, b in zip(m, y)], "margin double, label double")
+    assert M.platt_sigmoid(rows) == pytest.approx(tuple(-w), abs=1e-4)
+
+
+def test_svm_reaches_the_lowest_objective(spark):
+    """The fitted weights are compared with a plain subgradient descent on the same features."""
+    # Made-up reviews whose words lean towards one class or the other.
+    rng = np.random.default_rng(1)
+    words = np.array([f"w{chr(97 + i)}{chr(97 + j)}" for i in range(8) for j in range(10)])
+    rows = []
+    for i in range(400):
+        lean = (2, 1.6) if rng.random() < 0.65 else (1.6, 2)
+        text = " ".join(words[(rng.beta(*lean, rng.integers(4, 20)) * 80).astype(int)])
+        rows.append((i, text, text, "Positive" if lean[0] == 2 else "Negative"))
+    train = spark.createDataFrame(rows, SCHEMA)
+    model = M.fit_linear_svm(train, folds=0)
+    featured = train
+    for stage in model.stages[1:5]:
+        featured = stage.transform(featured)
+    rows = featured.select("tfidf", "sentiment").collect()
+    x = np.array([r.tfidf.toArray() for r in rows])
+    y = np.array([1.0 if r.sentiment == "Positive" else -1.0 for r in rows])
+
+    def objective(w, b):
+        return np.maximum(0, 1 - y * (x @ w + b)).sum() + w @ w / 2
+
+    w, b, best = np.zeros(x.shape[1]), 0.0, np.inf
+    for step in range(1, 60_001):
+        wrong = (y * (x @ w + b) < 1) * y
+        rate = 1 / (step + 50)
+        w, b = w - rate * (w - wrong @ x), b + rate * wrong.sum()
+        best = min(best, objective(w, b))
+    svm = model.stages[5]
+    assert objective(svm.coefficients.toArray(), svm.intercept) <= best * 1.001

@@ -13,7 +13,7 @@ def _labelled(spark, n_pos, n_neg):
 
 def test_split_sizes_and_shares(spark):
     df = _labelled(spark, 737, 263)
-    out = K.stratified_split(df, hash_bits=6)
+    out = K.stratified_split(df)
     test = out.filter("split = 'test'")
     assert out.count() == 1000
     assert test.count() == math.ceil(0.2 * 1000)
@@ -28,6 +28,19 @@ def test_split_repeats_under_any_partitioning(spark):
     assert a == b
 
 
+def test_lowest_hashes_are_found_in_narrowing_ranges(spark):
+    # Few bits a pass and small ranges, so that several passes are needed; some values repeat.
+    values = sorted([(i * 7919 * 2**40) % 2**63 for i in range(500)] + [5] * 40)
+    hashes = spark.createDataFrame([(v,) for v in values], "h bigint")
+    for n in (1, 30, 41, 250, 540):
+        assert K._nth_lowest(hashes, n, bits=4, few=3) == values[n - 1]
+
+
+def test_split_does_not_shuffle_the_rows(spark):
+    plan = K.stratified_split(_labelled(spark, 300, 120))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_split_ignores_labels_with_a_single_row(spark):
     df = _labelled(spark, 9, 1)
     out = K.stratified_split(df)
