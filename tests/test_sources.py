@@ -36,6 +36,23 @@ def test_csv_latin1(spark, scratch):
     assert row.Restaurant == "Café" and row.Review == "Très bon repas ici"
 
 
+def test_csv_folder_keeps_the_encoding_of_each_file(spark, scratch):
+    os.makedirs(f"{scratch}/two files")
+    for name, encoding in (("a b.csv", "latin-1"), ("c.csv", "utf-8")):
+        with open(f"{scratch}/two files/{name}", "w", encoding=encoding) as f:
+            f.write("Restaurant,Review,Rating\nCaf\u00e9,\"nice\nplace\",5\n")
+    got = CSV.read_reviews_csv(spark, f"{scratch}/two files").collect()
+    assert [tuple(r) for r in got] == [("Caf\u00e9", "nice\nplace", "5")] * 2
+
+
+def test_csv_folder_of_headers_fails(spark, scratch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("Restaurant,Review,Rating\n")
+    with pytest.raises(ValueError):
+        CSV.read_reviews_csv(spark, scratch)
+
+
 def test_csv_missing_empty_and_header_only_fail(spark, scratch):
     with pytest.raises(Exception):
         CSV.read_reviews_csv(spark, os.path.join(scratch, "absent.csv"))
