@@ -36,6 +36,8 @@ def shared_spans(documents: DataFrame, width: int = 50) -> DataFrame:
     ``documents`` has ``number`` and ``text``.  Returns ``number`` and ``spans``, which may
     overlap.  Of windows that several documents of one chunk share, only the first
     document's is sent on, so a passage in very many documents stays a small group.
+    Windows around one mark are compared together; where very many different ones
+    share a mark, as around a common line, each window is compared by itself.
     """
     reach = width - width // 2
 
@@ -48,12 +50,20 @@ def shared_spans(documents: DataFrame, width: int = 50) -> DataFrame:
                 some = np.flatnonzero(chosen(found, rows, batch.column("places").slice(first, last - first)))
                 if not len(some):
                     continue
+                crowded = chosen(found, rows, batch.column("crowded").slice(first, last - first))[some]
                 sizes = found.last[some] - found.first[some] + 1
-                start = np.repeat(found.first[some] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
+                begin = np.r_[0, np.cumsum(sizes)[:-1]]
+                start = np.repeat(found.first[some] - begin, sizes) + np.arange(sizes.sum())
                 hashes = span_hashes(sums, start, start + width)
-                row = np.searchsorted(rows, found.at[some], side="right") - 1
-                number, at = numbers[first:last][row], found.first[some] - rows[row]
-                edge = np.r_[0, np.cumsum(sizes)]
+                alone = np.repeat(crowded, sizes)
+                heads = alone.copy()
+                heads[begin] = True
+                group = np.flatnonzero(heads)  # where each group of windows starts
+                mark = np.where(alone, hashes, np.repeat(found.hash[some], sizes))[group]
+                edge = np.r_[group, len(start)]
+                sizes = np.diff(edge)
+                row = np.searchsorted(rows, start[group], side="right") - 1
+                number, at = numbers[first:last][row], start[group] - rows[row]
                 whole = joined(hashes[edge[:-1]], hashes[edge[1:] - 1])
                 order = np.lexsort((number, whole))
                 begin, end = runs(whole[order])
@@ -65,13 +75,13 @@ def shared_spans(documents: DataFrame, width: int = 50) -> DataFrame:
                     None, pa.py_buffer(np.r_[0, np.cumsum(sizes[send]) * 8].astype(np.int64).tobytes()),
                     pa.py_buffer(hashes[keep].tobytes())]).cast(pa.binary())
                 yield pa.record_batch({
-                    "mark": pa.array(found.hash[some][send].view(np.int64)), "number": pa.array(number[send]),
+                    "mark": pa.array(mark[send].view(np.int64)), "number": pa.array(number[send]),
                     "start": pa.array(at[send].astype(np.int32)),
                     "stop": pa.array((at + sizes)[send].astype(np.int32)), "hashes": parts})
                 if not send.all():
                     late = ~send  # an earlier document of this chunk has these windows
                     yield pa.record_batch({
-                        "mark": pa.array(found.hash[some][late].view(np.int64) ^ number[late]),
+                        "mark": pa.array(mark[late].view(np.int64) ^ number[late]),
                         "number": pa.array(number[late]), "start": pa.array(at[late].astype(np.int32)),
                         "stop": pa.array((at + sizes)[late].astype(np.int32)),
                         "hashes": pa.nulls(int(late.sum()), pa.binary())})

@@ -23,6 +23,8 @@ from tastemeter.llm.shared import checkpointed, joined, mixed, runs, sorted_grou
 CHUNK = 2 << 20
 #: Marks that one bucket holds on average.
 BUCKET = 100_000
+#: Occurrences from which a mark counts as crowded.
+CROWD = 5_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -159,8 +161,10 @@ Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def repeated_marks(documents: DataFrame, units: Units, width: int, reach: int, across: bool) -> DataFrame:
     """Marks that occur at least twice, as ``number`` and ``places`` within the document.
 
-    ``across``: only count marks that occur in two different documents.
+    ``across``: only count marks that occur in two different documents.  ``crowded``
+    lists the places whose mark occurs ``CROWD`` times or more.
     """
+    crowd = CROWD
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(16, size // reach // BUCKET)
 
@@ -211,12 +215,14 @@ def repeated_marks(documents: DataFrame, units: Units, width: int, reach: int, a
                 several = np.minimum.reduceat(number, start) < np.maximum.reduceat(number, start)
             some = np.repeat(several, stop - start)
             yield pa.record_batch({"number": pa.array(number[some], pa.int64()),
-                                   "at": pa.array(found["at"][order][some].astype(np.int32), pa.int32())})
+                                   "at": pa.array(found["at"][order][some].astype(np.int32), pa.int32()),
+                                   "crowd": pa.array(np.repeat(stop - start >= crowd, stop - start)[some])})
 
     return (documents.select("number", "text").mapInArrow(pack, "bucket long, marks binary")
             .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(repeated, "number long, at int")
-            .groupBy("number").agg(F.collect_set("at").alias("places")))
+            .mapInArrow(repeated, "number long, at int, crowd boolean")
+            .groupBy("number").agg(F.collect_set("at").alias("places"),
+                                   F.collect_set(F.when(F.col("crowd"), F.col("at"))).alias("crowded")))
 
 
 def chosen(found: Marks, rows: np.ndarray, places: pa.Array) -> np.ndarray:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemeter.llm import (benchmarks, language, licenses, mixing, nearest, passages, secrets, similar,
-                            substrings, toxicity)
+from tastemeter.llm import (benchmarks, language, licenses, mixing, nearest, passages, repeats, secrets,
+                            similar, substrings, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, number string, score double"
 
@@ -58,7 +58,9 @@ def test_repeated_bytes_match_brute_force(rows, documents, empty):
     assert substrings.drop_repeated_bytes(empty).count() == 0
 
 
-def test_shared_passages_match_brute_force(rows, documents, empty):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 3])
+def test_shared_passages_match_brute_force(rows, documents, empty, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     first, want = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         words = (text or "").encode().split()
