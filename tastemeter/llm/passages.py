@@ -65,49 +65,64 @@ def shared_spans(documents: DataFrame, width: int = 50) -> DataFrame:
                 row = np.searchsorted(rows, start[group], side="right") - 1
                 number, at = numbers[first:last][row], start[group] - rows[row]
                 whole = joined(hashes[edge[:-1]], hashes[edge[1:] - 1])
-                order = np.lexsort((number, whole))
+                # One row for each document and group of windows, with all the places where it has them.
+                order = np.lexsort((at, number, whole))
                 begin, end = runs(whole[order])
-                least = np.empty_like(number)
-                least[order] = np.repeat(number[order][begin], end - begin)
-                send = number == least
-                keep = np.repeat(send, sizes)
-                parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), int(send.sum()), [
-                    None, pa.py_buffer(np.r_[0, np.cumsum(sizes[send]) * 8].astype(np.int64).tobytes()),
-                    pa.py_buffer(hashes[keep].tobytes())]).cast(pa.binary())
+                least = np.repeat(number[order][begin], end - begin)
+                head = np.zeros(len(order), bool)
+                head[begin] = True
+                head[1:] |= number[order][1:] != number[order][:-1]
+                head = np.flatnonzero(head)
+                group = order[head]
+                send = number[group] == least[head]  # else an earlier document of this chunk has them
+                held = np.where(send, sizes[group], 0)
+                stop = np.cumsum(held)
+                parts = hashes[np.repeat(edge[group] - stop + held, held) + np.arange(held.sum())]
                 yield pa.record_batch({
-                    "mark": pa.array(mark[send].view(np.int64)), "number": pa.array(number[send]),
-                    "start": pa.array(at[send].astype(np.int32)),
-                    "stop": pa.array((at + sizes)[send].astype(np.int32)), "hashes": parts})
-                if not send.all():
-                    late = ~send  # an earlier document of this chunk has these windows
-                    yield pa.record_batch({
-                        "mark": pa.array(mark[late].view(np.int64) ^ number[late]),
-                        "number": pa.array(number[late]), "start": pa.array(at[late].astype(np.int32)),
-                        "stop": pa.array((at + sizes)[late].astype(np.int32)),
-                        "hashes": pa.nulls(int(late.sum()), pa.binary())})
+                    "mark": pa.array(np.where(send, mark[group], mark[group] ^ number[group].astype(np.uint64)).view(np.int64)),
+                    "number": pa.array(number[group]), "size": pa.array(sizes[group].astype(np.int32)),
+                    "starts": pa.ListArray.from_arrays(pa.array(np.r_[head, len(order)].astype(np.int32)),
+                                                       pa.array(at[order].astype(np.int32))),
+                    "hashes": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(group), [
+                        pa.array(send).buffers()[1], pa.py_buffer((np.r_[0, stop] * 8).astype(np.int64).tobytes()),
+                        pa.py_buffer(parts.tobytes())]).cast(pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, "mark"):
             known = table["hashes"].is_null().to_numpy()
-            number, start, stop = (table[c].to_numpy().astype(np.int64) for c in ("number", "start", "stop"))
-            yield pa.record_batch({"number": pa.array(number[known]),
-                                   "start": pa.array(start[known].astype(np.int32)),
-                                   "stop": pa.array((stop[known] + width - 1).astype(np.int32))})
-            number, start, sizes = number[~known], start[~known], (stop - start)[~known]
-            hashes = np.frombuffer(b"".join(x for x in table["hashes"].to_pylist() if x is not None), np.uint64)
-            if not len(hashes):
+            number, size = (table[c].to_numpy().astype(np.int64) for c in ("number", "size"))
+            starts = np.concatenate([x.flatten().to_numpy() for x in table["starts"].chunks]).astype(np.int64)
+            edge = np.r_[0, np.cumsum(np.concatenate([x.value_lengths().to_numpy() for x in table["starts"].chunks]))]
+
+            def places_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                """All starts of some rows, each with the position of its row among them."""
+                count = edge[rows + 1] - edge[rows]
+                before = np.cumsum(count) - count
+                return (np.repeat(np.arange(len(rows)), count),
+                        starts[np.repeat(edge[rows] - before, count) + np.arange(count.sum())])
+
+            rows = np.flatnonzero(known)
+            which, start = places_of(rows)
+            yield pa.record_batch({"number": pa.array(number[rows][which]),
+                                   "start": pa.array(start.astype(np.int32)),
+                                   "stop": pa.array((start + size[rows][which] + width - 1).astype(np.int32))})
+            rows = np.flatnonzero(~known)
+            if not len(rows):
                 continue
-            at = np.repeat(start - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(hashes))
-            number = np.repeat(number, sizes)
+            hashes = np.frombuffer(b"".join(x for x in table["hashes"].to_pylist() if x is not None), np.uint64)
+            sizes = size[rows]
+            owner = np.repeat(rows, sizes)
+            offset = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             order = np.argsort(hashes, kind="stable")
             begin, end = runs(hashes[order])
-            least = np.repeat(np.minimum.reduceat(number[order], begin), end - begin)
-            late = order[number[order] > least]
-            yield _ranges(number[late], at[late], width)
+            least = np.repeat(np.minimum.reduceat(number[owner][order], begin), end - begin)
+            late = order[number[owner][order] > least]
+            which, start = places_of(owner[late])
+            yield _ranges(number[owner[late]][which], start + offset[late][which], width)
 
     places = repeated_marks(documents, word_units, width, reach, across=True)
     return (documents.join(places, "number")
-            .mapInArrow(windows, "mark long, number long, start int, stop int, hashes binary")
+            .mapInArrow(windows, "mark long, number long, size int, starts array<int>, hashes binary")
             .repartition("mark").sortWithinPartitions("mark")
             .mapInArrow(compare, "number long, start int, stop int")
             .groupBy("number").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))

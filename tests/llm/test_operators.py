@@ -27,7 +27,8 @@ def rows():
     near = base[1].split(" ")
     near[7] = "changed"
     texts = [*base, base[0], base[0], " ".join(near), f"a b {shared} c", f"{_words(draw, 9)}\t{shared}\nz é ü",
-             shared[3:], None, "", "  \n ", "one", "one", "q" * 700, _words(draw, 6000), shared + " " + shared]
+             shared[3:], None, "", "  \n ", "one", "one", "q" * 700, _words(draw, 6000), shared + " " + shared,
+             "same line again " * 90, "x " + "same line again " * 70]
     return [(100 - i, t, "en", None if i % 7 == 0 else f"s{i % 3}", "x", 0.5) for i, t in enumerate(texts)]
 
 
