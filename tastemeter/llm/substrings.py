@@ -145,7 +145,7 @@ def repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
         if held:
             yield compare(pa.concat_tables(held).combine_chunks())
 
-    places = repeated_marks(documents, byte_units, width, reach, across=False)
+    places = repeated_marks(documents, byte_units, width, reach, across=False).drop("crowded")
     return (documents.join(places, "number")
             .mapInArrow(surroundings, "mark long, number long, start int, stop int, before int, around binary")
             .repartition("mark").sortWithinPartitions("mark")
