@@ -147,6 +147,45 @@ def test_licenses_need_their_sentences_in_order(spark):
     assert [r.licenses for r in got.orderBy("doc_id").collect()] == [["MIT"], [], ["MIT"], [], [], []]
 
 
+GNU = ("This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
+       "published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+       "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+       "2. Redistributions in binary form must reproduce the above copyright notice.\n")
+ENDORSE = "3. Neither the name of the holder nor the names of its\n contributors may be used to endorse or promote products"
+VERBATIM = "Everyone is permitted to copy and distribute verbatim copies\n of this license document"
+
+
+@pytest.mark.parametrize("text, want", [
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR EPL-2.0 */", ["EPL-2.0", "GPL-2.0-or-later"]),
+    ("The SPDX-License-Identifier: tag is short.", []),
+    (' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file', ["Apache-2.0"]),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("It was made available to the MIT team.", []),
+    ("Licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)"
+     "\n * MIT license (LICENSE-MIT)\nat your option.", ["Apache-2.0", "MIT"]),
+    (GNU.format("General Public License", 2), ["GPL-2.0-or-later"]),
+    (GNU.format("Lesser General\n# Public License", 2.1), ["LGPL-2.1-or-later"]),
+    (GNU.format("Affero General Public License", 3), ["AGPL-3.0-or-later"]),
+    (f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n {VERBATIM}\n\nHow to Apply These Terms to Your New Programs\n\n"
+     f"{GNU.format('General Public License', 2)}", ["GPL-2.0-only"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+     "provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + ENDORSE, ["BSD-3-Clause"]),
+    ("Use of this source code is governed by a BSD-style license.", ["BSD"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+])
+def test_licenses_of_standard_headers_and_texts(spark, text, want):
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.find_licenses(frame).first().licenses == want
+
+
 def test_automaton_accepts_exactly_the_substrings():
     sample = "abcabxabcd"
     letters = {c: i + 1 for i, c in enumerate("abcdx")}
