@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ SHINGLE = 5
 #: SimHash bits that may differ: 3.6 deviations above the mean at similarity 0.8.
 RADIUS = 20
 BLOCKS = 8
+#: Ids of words that no item has start here, above those of the vocabulary.
+UNKNOWN = 1 << 32
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -94,6 +97,9 @@ class ItemIndex:
         hit = self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys
         windows = {(min(max(at - offset, 0), max(len(ids) - size, 0)), size)
                    for at, x in zip(full[hit].tolist(), keys[hit].tolist()) for offset, size in self.places[x]}
+        if windows:  # equal ids for unknown words would make equal shingles, which pull a fingerprint one way
+            for at in np.flatnonzero(~known).tolist():
+                ids[at] = UNKNOWN + crc32(words[at])
         found: dict[int, tuple[float, int]] = {}
         for start, size in sorted(windows):
             shingles = shingle_hashes(ids[start:start + size])

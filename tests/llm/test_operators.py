@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -296,5 +297,25 @@ def test_benchmark_items_are_found_with_edits(spark, empty):
     assert benchmarks.find_items(empty, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [100, 200, 400])
+def test_long_benchmark_items_with_a_replaced_run_match_brute_force(size):
+    draw = random.Random(size)
+    items = [_words(draw, size, 3000).split() for _ in range(40)]
+    index = benchmarks.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+
+    def shingles(words):
+        return Counter(tuple(words[a:a + 5]) for a in range(len(words) - 4))
+
+    hits = 0
+    for i, item in enumerate(items):
+        run = round(size * (0.085 + 0.03 * (i % 2))) - 4  # similarities of about 0.84 and 0.79
+        at = draw.randrange(10, size - run - 10)
+        text = [*(f"before{k}" for k in range(9)), *item[:at], *(f"new{k}" for k in range(run)), *item[at + run:], "after"]
+        best = max(benchmarks.similarity(shingles(text[a:a + size]), shingles(item)) for a in range(len(text) - size + 1))
+        assert set(index.matches(" ".join(text), 0.8)) == ({i} if best >= 0.8 else set())
+        hits += best >= 0.8
+    assert hits == 20
+
+
 def test_content_address_is_sha256(spark):
     assert spark.range(1).select(secrets.content_id(F.lit("é"))).first()[0] == hashlib.sha256("é".encode()).hexdigest()
