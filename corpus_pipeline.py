@@ -31,8 +31,14 @@ def _unpacked(packed: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones show; texts without letters go."""
-    found = language.identify_language(_packed(documents), language.learn(documents), keys=(*_CORE, "rest"))
+    """Documents in one of the languages that the labelled ones show; texts without letters go.
+
+    Where no document is labelled, there is nothing to tell languages by, and all texts with letters stay.
+    """
+    samples = language.learn(documents)
+    if not samples:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(_packed(documents), samples, keys=(*_CORE, "rest"))
     return _unpacked(found.filter(F.col("lang_pred") != language.UNKNOWN), documents)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -39,5 +40,12 @@ def test_stages(spark, folder):
     assert documents.filter("copies < 1").count() == 0
 
 
+def test_texts_with_letters_stay_where_none_is_labelled(spark, folder):
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, documents, folder)
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(13)) | {15}
+
+
 def test_run_gives_the_last_stage(spark, folder):
     assert {"doc_id", "text", "copies"} <= set(corpus_pipeline.run(spark, folder).columns)
