@@ -127,7 +127,8 @@ def mix_sources(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), seed:
     Reads ``doc_id``, ``text`` and ``source``; returns one row per document with
     ``keys``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies``
     and ``taken`` (``size`` times ``copies``).  Draws follow from a seeded hash of
-    ``doc_id`` and size, so reruns agree; rows equal in both are interchangeable.
+    ``doc_id`` and text, so reruns agree and null or repeated ids spread over the
+    blocks; rows equal in both are interchangeable and share a block.
     Null texts have no words, null sources form one source, an empty table gives
     no rows, and a source without words is taken by its chance of 0.  One row per
     source reaches the driver.
@@ -136,8 +137,8 @@ def mix_sources(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), seed:
     sized = documents.select(
         *keys, F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("turn"),
-        F.xxhash64(F.lit(seed + 1), "doc_id").alias("luck"))
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"),
+        F.xxhash64(F.lit(seed + 1), "doc_id", "text").alias("luck"))
     sized = checkpointed(sized)
     totals = {r["source"]: (r["words"], r["n"]) for r in
               sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()}

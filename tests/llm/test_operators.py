@@ -230,6 +230,20 @@ def test_flight_in_blocks_keeps_totals(spark, monkeypatch):
     assert abs(got[0] - got[1]) < 100 and got[2] == 2000
 
 
+def test_documents_without_ids_spread_over_the_blocks(spark, monkeypatch):
+    flight = mixing._flight
+
+    def small(group):
+        assert len(group) < 200, f"{len(group)} documents in one block"
+        return flight(group)
+
+    monkeypatch.setattr(mixing, "BLOCK", 50)
+    monkeypatch.setattr(mixing, "_flight", small)
+    frame = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"),
+                                     F.concat(F.lit("w "), F.col("id").cast("string")).alias("text"))
+    assert mixing.mix_sources(frame, share=0.3).count() == 2000
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(2)
