@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemeter.llm import (benchmarks, language, licenses, mixing, nearest, passages, secrets, similar,
-                            substrings, toxicity)
+from tastemeter.llm import (benchmarks, language, licenses, lines, mixing, nearest, passages, secrets, similar,
+                            substrings, toxicity, whitening)
 from tastemeter.llm.shared import checkpointed
 
 
@@ -91,3 +91,14 @@ def similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines each document loses because five or more documents share them and a later one keeps them."""
+    return lines.drop_common_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of every vector, each with variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
