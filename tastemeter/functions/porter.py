@@ -46,43 +46,31 @@ FIXED_FORMS = {
 }
 
 
-def _consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Which letters are consonants; y is one at the start and after a vowel."""
+    flags: list[bool] = []
+    for ch in word:
+        flags.append(ch not in _VOWELS and (ch != "y" or not flags or not flags[-1]))
+    return flags
 
 
 def measure(stem: str) -> int:
     """Porter's m: the number of vowel-consonant sequences in ``stem``."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        is_vowel = not _consonant(stem, i)
-        if prev_vowel and not is_vowel:
-            m += 1
-        prev_vowel = is_vowel
-    return m
+    flags = _consonants(stem)
+    return sum(after and not before for before, after in zip(flags, flags[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
-    n = len(word)
-    if n >= 3:
-        return (_consonant(word, n - 3) and not _consonant(word, n - 2)
-                and _consonant(word, n - 1) and word[-1] not in "wxy")
-    if n == 2:
-        return not _consonant(word, 0) and _consonant(word, 1)
-    return False
+    last = _consonants(word)[-3:]
+    return last == [True, False, True] and word[-1] not in "wxy" or last == [False, True] and len(word) == 2
 
 
 def _m_above(k: int):
@@ -149,7 +137,7 @@ def _step1b(word: str) -> str:
 
 
 def _step1c(word: str) -> str:
-    if word.endswith("y") and len(word) > 2 and _consonant(word, len(word) - 2):
+    if word.endswith("y") and len(word) > 2 and _consonants(word)[-2]:
         return word[:-1] + "i"
     return word
 

@@ -103,12 +103,3 @@ def pending_reviews(df: DataFrame, id_col: str = "id", text_col: str = "review_t
     """Rows still awaiting a label (null sentiment), as ``id, Review``."""
     return (df.filter(F.col(label_col).isNull())
             .select(F.col(id_col).alias("id"), F.col(text_col).alias("Review")))
-
-
-def usable_reviews(feed: DataFrame, rating_col: str = "Rating",
-                   text_col: str = "Review") -> DataFrame:
-    """Lines whose rating passes the lenient parse and whose text is usable.
-
-    The parsed rating replaces ``rating_col`` under the name ``rating``.
-    """
-    return clean_text(clean_ratings(feed, rating_col, "rating"), text_col)

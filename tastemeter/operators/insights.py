@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tastemeter.functions import lexicons as L
 from tastemeter.functions import text as T
+from tastemeter.functions.dates import posting_time
 from tastemeter.functions.porter import stem as porter_stem
+from tastemeter.operators.text import cleaned_text
+from tastemeter.session import materialize
 
 MATCH_MODES = ("substring", "stem")
 
@@ -112,6 +115,51 @@ def key_issues(df: DataFrame, lexicon=None, match: str = "substring",
             .select("issue", "count", (F.col("count") * 100.0 / F.col("total")).alias("percentage")))
 
 
+def _issue_counts(text_col: str, rating_col: str, lexicon: dict, match: str) -> list[Column]:
+    """Counts of the negative rows, as ``negative_reviews``, and of those that show each issue."""
+    negative = F.col(rating_col) < 3
+    return [F.count_if(negative).alias("negative_reviews"),
+            *[F.count_if(negative & keyword_hit(F.col(text_col), words, match)).alias(issue)
+              for issue, words in lexicon.items()]]
+
+
+def venue_issues(df: DataFrame, lexicon=None, match: str = "substring", text_col: str = "Review",
+                 rating_col: str = "Rating", venue_col: str = "Restaurant") -> DataFrame:
+    """Per venue and complaint type: how many negative reviews show it, beside the share over all venues.
+
+    ``df`` holds raw review texts; only those of negative reviews are stemmed.  Venues are
+    told apart exactly as written, null being one of them; issues that a venue doesn't have
+    are left out.  The counts are stored once, and both shares come from them.
+    """
+    lexicon = lexicon or L.KEY_ISSUES
+    negative = df.filter(F.col(rating_col) < 3).select(
+        F.col(venue_col).alias("Restaurant"), F.col(rating_col).alias("rating"), cleaned_text(text_col).alias("text"))
+    counts = negative.groupBy("Restaurant").agg(*_issue_counts("text", "rating", lexicon, match))
+    pairs = ", ".join(f"'{issue}', {issue}" for issue in lexicon)
+    by_venue = materialize(counts.selectExpr(
+        "Restaurant", "negative_reviews", f"stack({len(lexicon)}, {pairs}) AS (issue, count)"))
+    overall = by_venue.groupBy("issue").agg(
+        (100.0 * F.sum("count") / F.sum("negative_reviews")).alias("overall_percentage"))
+    return by_venue.filter("count > 0").join(F.broadcast(overall), "issue").select(
+        "Restaurant", "issue", "negative_reviews", "count",
+        (100.0 * F.col("count") / F.col("negative_reviews")).alias("percentage"), "overall_percentage")
+
+
+def monthly_trend(df: DataFrame, lexicon=None, match: str = "substring", text_col: str = "Review",
+                  rating_col: str = "rating_value", time_col: str = "Time") -> DataFrame:
+    """Ratings and complaint types by the month in which reviews were posted.
+
+    A review counts in its own month however late its line comes; those without a
+    readable time share a null month.  Only texts of negative reviews are stemmed.
+    """
+    lexicon = lexicon or L.KEY_ISSUES
+    rows = df.select(
+        F.date_format(posting_time(time_col), "yyyy-MM").alias("month"), F.col(rating_col).alias("rating"),
+        cleaned_text(F.when(F.col(rating_col) < 3, F.col(text_col))).alias("text"))
+    return rows.groupBy("month").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"),
+                                     *_issue_counts("text", "rating", lexicon, match))
+
+
 def top_words(df: DataFrame, k: int = 20, min_length: int = 3,
               text_col: str = "cleaned_review", label_col: str = "sentiment") -> DataFrame:
     """The ``k`` most frequent words per sentiment, ties by word; ranked 1..k.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemeter.functions.ratings import lenient_rating
 from tastemeter.operators import cleaning as C
+from tastemeter.operators import consolidation as D
 from tastemeter.operators import evaluation as E
 from tastemeter.operators import insights as I
 from tastemeter.operators import models as M
@@ -103,6 +104,23 @@ def import_reviews(spark: SparkSession, feed: DataFrame | str, target: str) -> D
     return rows
 
 
+def remove_repeated_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """Repair the stored review table after an import ran twice: each review stays once.
+
+    Returns the rows that stay, with their number of ``copies`` before.  The table changes
+    in one last step, once all of them are written, so a failed run leaves it as it was.
+    """
+    kept = materialize(D.distinct_reviews(S.read_location(spark, target)))
+    S.replace_table(kept.drop("copies"), target)
+    return kept
+
+
+def venue_issue_report(spark: SparkSession, reviews: str, parts: int = 8, **jdbc_options) -> DataFrame:
+    """Complaint types of each venue in the stored reviews, read from a database in several parts at once."""
+    stored = C.normalize_columns(S.read_location(spark, reviews, parts=parts, **jdbc_options))
+    return I.venue_issues(C.clean_text(C.coerce_ratings(stored, "Rating", "Rating"), "Review"))
+
+
 @dataclass
 class TrainedModels:
     """Fitted models and their scored test rows."""

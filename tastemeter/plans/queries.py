@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tastemeter.functions import text as T
 from tastemeter.functions.lexicons import ASPECT_MENTIONS, KEY_ISSUES
 from tastemeter.operators import cleaning as C
+from tastemeter.operators import consolidation as D
 from tastemeter.operators import evaluation as E
 from tastemeter.operators import features as FT
 from tastemeter.operators import insights as I
@@ -457,3 +458,21 @@ def feature_importance_if_best(spark: SparkSession, folder: str, **train_options
 def analyze_reviews(spark: SparkSession, folder: str, **train_options) -> DataFrame:
     """The whole analysis of the feed: every named result, a row of it as JSON in each row."""
     return J.all_results(J.analyze_reviews(_feed(spark, folder), **train_options))
+
+
+# ---------------------------------------------------------------- following up
+
+def venue_issue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaint types of each venue in the stored reviews, beside their share over all venues."""
+    return J.venue_issue_report(spark, S.table_path(folder, "restaurant_reviews"))
+
+
+def monthly_service_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and complaint types of usable feed lines, month by month."""
+    return I.monthly_trend(_usable(spark, folder))
+
+
+def resolve_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """One final sentiment for each new review, from its label or its stored predictions."""
+    return D.resolve_sentiments(S.load_table(spark, folder, "new_reviews"),
+                                S.load_table(spark, folder, "review_predictions"))

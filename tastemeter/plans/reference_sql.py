@@ -283,3 +283,22 @@ SELECT row_no,
        CASE WHEN Rating IN ({_MISSING}) THEN NULL ELSE Rating END AS Rating
 FROM review_feed
 """
+
+REMOVE_REPEATED_REVIEWS = """
+SELECT min(id) AS id, review_text, rating, restaurant_name, count(*) AS copies
+FROM restaurant_reviews GROUP BY review_text, rating, restaurant_name
+"""
+
+RESOLVE_REVIEW_SENTIMENT = """
+WITH votes AS (
+    SELECT r.id, r.sentiment, count(*) FILTER (p.prediction = 'Positive') AS yes,
+           count(*) FILTER (p.prediction = 'Negative') AS no
+    FROM new_reviews r LEFT JOIN review_predictions p ON p.id = r.id GROUP BY r.id, r.sentiment)
+SELECT id,
+       CASE WHEN sentiment IN ('Positive', 'Negative') THEN sentiment
+            WHEN yes > no THEN 'Positive' WHEN no > yes THEN 'Negative' END AS final_sentiment,
+       CASE WHEN sentiment IN ('Positive', 'Negative') THEN 'human' WHEN yes <> no THEN 'model'
+            WHEN yes > 0 THEN 'conflict' ELSE 'none' END AS source,
+       yes AS positive_votes, no AS negative_votes
+FROM votes
+"""

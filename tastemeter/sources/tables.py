@@ -13,9 +13,11 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemeter.operators.cleaning import clean_text, coerce_ratings, normalize_columns
 from tastemeter.session import materialize
+from tastemeter.sources import files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,7 +27,7 @@ def table_path(folder: str, name: str) -> str:
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+    return read_location(spark, table_path(folder, name))
 
 
 def _jdbc(location: str):
@@ -33,13 +35,34 @@ def _jdbc(location: str):
     return "jdbc:" + url, table
 
 
-def read_location(spark: SparkSession, location: str, **jdbc_options) -> DataFrame:
-    """Read a table from a path, a JDBC location or the catalog."""
+def id_ranges(key: str, low: int | None, high: int | None, parts: int) -> list[str]:
+    """SQL conditions that share out the rows of a table; each row meets exactly one.
+
+    The ids from ``low`` to ``high`` are cut into ranges of equal width.  The first and the last
+    range are open, so rows that arrive meanwhile are not lost, and null ids go with the first.
+    """
+    if low is None or parts < 2 or high - low < 1:
+        return ["1 = 1"]
+    cuts = sorted({low + (high - low + 1) * i // parts for i in range(1, parts)} - {low})
+    first, last = f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"
+    return [first, *[f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])], last]
+
+
+def read_location(spark: SparkSession, location: str, parts: int = 1, key: str = "id", **jdbc_options) -> DataFrame:
+    """Read a table from a path, a JDBC location or the catalog.
+
+    A database is asked for ``parts`` ranges of ``key`` at once, each over its own
+    connection; other tables are divided by Spark itself.
+    """
     if location.startswith("jdbc:"):
         url, table = _jdbc(location)
-        return spark.read.jdbc(url, table, properties=jdbc_options or None)
+        whole = spark.read.jdbc(url, table, properties=jdbc_options or None)
+        if parts < 2:
+            return whole
+        low, high = whole.agg(F.min(key), F.max(key)).first()
+        return spark.read.jdbc(url, table, predicates=id_ranges(key, low, high, parts), properties=jdbc_options or None)
     if "/" in location:
-        return spark.read.parquet(location)
+        return spark.read.parquet(files.current(spark, location))
     return spark.table(location)
 
 
@@ -76,24 +99,36 @@ def append_table(df: DataFrame, location: str, **jdbc_options) -> None:
 def replace_table(df: DataFrame, location: str, **jdbc_options) -> tuple[int, int]:
     """Reload a table with ``df``'s rows; returns the row counts before and after.
 
-    An empty ``df`` just clears the table.  JDBC tables are truncated rather
-    than dropped, so their definition stays.  When ``df`` is derived from the
-    table it replaces, its rows are materialised first, since a Parquet path
-    cannot be overwritten while it is being read.
+    ``df`` may be derived from the table itself.  All rows are written aside before the
+    table changes, so a run that fails or stops leaves it as it was:
+
+    * a Parquet folder is renamed, and the new one takes its name (see ``files``);
+    * a catalog table is pointed to the new files;
+    * a database table is truncated, which keeps its definition, and filled from rows
+      that are stored in the session's checkpoint folder by then.
+
+    The former files of a folder or catalog table are kept beside the new ones.
     """
     spark = df.sparkSession
     existing = read_if_exists(spark, location)
     before = 0 if existing is None else existing.count()
-    if "/" in location and any(location.rstrip("/") in f for f in df.inputFiles()):
-        df = materialize(df)
     if location.startswith("jdbc:"):
         url, table = _jdbc(location)
-        (df.write.mode("overwrite").option("truncate", True)
+        (materialize(df).write.mode("overwrite").option("truncate", True)
          .jdbc(url, table, properties=jdbc_options or None))
     elif "/" in location:
-        df.write.mode("overwrite").parquet(location)
+        written = files.aside(location)
+        df.write.parquet(written)
+        files.put_in_place(spark, written, location)
+    elif existing is None:
+        df.write.saveAsTable(location)
     else:
-        df.write.mode("overwrite").saveAsTable(location)
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {location}").collect()}
+        if "# Partition Information" in about:
+            raise ValueError(f"{location} is partitioned; replace its partitions one by one")
+        written = files.aside(about["Location"])
+        df.write.format(about["Provider"]).save(written)
+        spark.sql(f"ALTER TABLE {location} SET LOCATION '{written}'")
     return before, read_location(spark, location, **jdbc_options).count()
 
 

@@ -11,6 +11,7 @@ import math
 import os
 import re
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -170,3 +171,52 @@ def test_stratified_split_properties(spark, folder, prepared_rows):
     for s in ("Positive", "Negative"):
         total = sum(r.sentiment == s for r in rows)
         assert abs(sum(r.sentiment == s for r in test) - 0.2 * total) < 1
+
+
+def _issues(text):
+    return [issue for issue, words in KEY_ISSUES.items() if any(w in _clean(text) for w in words)]
+
+
+def test_venue_issue_report(spark, folder):
+    stored = pq.read_table(os.path.join(folder, "restaurant_reviews.parquet")).to_pylist()
+    total, shown = Counter(), Counter()
+    for r in stored:
+        if r["rating"] is not None and 1 <= r["rating"] < 3 and _usable(r["review_text"]):
+            total[r["restaurant_name"]] += 1
+            shown.update((r["restaurant_name"], issue) for issue in _issues(r["review_text"]))
+    overall = Counter()
+    for (_, issue), n in shown.items():
+        overall[issue] += n
+    got = {(r.Restaurant, r.issue): r for r in Q.venue_issue_report(spark, folder).collect()}
+    assert got.keys() == shown.keys() and len(got) > 5
+    for (venue, issue), r in got.items():
+        assert (r.negative_reviews, r["count"]) == (total[venue], shown[venue, issue])
+        assert math.isclose(r.percentage, 100 * shown[venue, issue] / total[venue])
+        assert math.isclose(r.overall_percentage, 100 * overall[issue] / total.total())
+
+
+def _month(raw):
+    for pattern, order in ((r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})", (2, 0, 1, 3, 4)),
+                           (r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})", range(6))):
+        if m := re.fullmatch(pattern, raw or "", re.ASCII):
+            try:
+                return datetime(*(int(m.groups()[i]) for i in order)).strftime("%Y-%m")
+            except ValueError:
+                return None
+
+
+def test_monthly_service_trend(spark, folder):
+    months = {}
+    for r in pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist():
+        rating = _lenient(r["Rating"])
+        if rating is not None and _usable(r["Review"]):
+            ratings, issues = months.setdefault(_month(r["Time"]), ([], Counter()))
+            ratings.append(rating)
+            issues.update(_issues(r["Review"]) if rating < 3 else ())
+    got = {r.month: r for r in Q.monthly_service_trend(spark, folder).collect()}
+    assert got.keys() == months.keys() and None in got
+    for month, (ratings, issues) in months.items():
+        r = got[month]
+        assert (r.reviews, r.negative_reviews) == (len(ratings), sum(x < 3 for x in ratings))
+        assert math.isclose(r.avg_rating, sum(ratings) / len(ratings))
+        assert {i: r[i] for i in KEY_ISSUES} == {i: issues[i] for i in KEY_ISSUES}

@@ -43,3 +43,9 @@ def test_measure(word, m):
 def test_stems_are_lower_case_letters():
     for w in CASES:
         assert stem(w).isalpha() and stem(w).islower()
+
+
+def test_runs_of_y():
+    assert stem("he" + "y" * 1500).startswith("hey")
+    # Each y that follows a consonant is a vowel, so every second one of a run is.
+    assert [measure("h" + "y" * n) for n in range(6)] == [0, 0, 1, 1, 2, 2]

@@ -38,6 +38,7 @@ CASES = [
     (Q.table_row_counts, R.TABLE_ROW_COUNTS),
     (Q.tokenize_reviews, R.TOKENIZE_REVIEWS),
     (Q.remove_stopwords, R.REMOVE_STOPWORDS),
+    (Q.resolve_review_sentiment, R.RESOLVE_REVIEW_SENTIMENT),
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemeter.operators import models as M
 from tastemeter.plans import jobs as J
 from tastemeter.sources import csv as CSV
+from tastemeter.sources import files
 from tastemeter.sources import tables as S
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -194,3 +195,74 @@ def test_replace_table_reloads_from_itself(spark, scratch):
     assert (before, after) == (4, 2)
     assert S.replace_table(current.limit(0).sparkSession.createDataFrame(
         [], _feed(spark).schema), path) == (2, 0)
+
+
+@pytest.mark.parametrize("stop", ["before the first rename", "between the renames", "second rename fails"])
+def test_a_stopped_replacement_leaves_the_table_readable(spark, scratch, monkeypatch, stop):
+    path = f"{scratch}/t.parquet"
+    _feed(spark).write.parquet(path)
+    rename, calls = files.rename, []
+
+    def stopping(session, source, target):
+        calls.append(source)
+        if stop == "before the first rename" or len(calls) == 2:
+            raise KeyboardInterrupt if "fails" not in stop else OSError
+        rename(session, source, target)
+
+    monkeypatch.setattr(files, "rename", stopping)
+    with pytest.raises((KeyboardInterrupt, OSError)):
+        S.replace_table(spark.read.parquet(path).filter("row_no = 1"), path)
+    monkeypatch.undo()
+    assert S.read_location(spark, path).count() == 4
+    assert os.path.exists(path) == (stop != "between the renames")
+    assert S.replace_table(S.read_location(spark, path).filter("row_no = 1"), path) == (4, 1)
+
+
+def test_replace_catalog_table_from_itself(spark, scratch):
+    spark.range(5).write.option("path", f"{scratch}/numbers").saveAsTable("numbers_to_replace")
+    try:
+        assert S.replace_table(spark.table("numbers_to_replace").filter("id > 2"), "numbers_to_replace") == (5, 2)
+        with pytest.raises(Exception):
+            S.replace_table(spark.table("numbers_to_replace").selectExpr("raise_error('made to fail') AS id"),
+                            "numbers_to_replace")
+        assert sorted(r.id for r in spark.table("numbers_to_replace").collect()) == [3, 4]
+    finally:
+        spark.sql("DROP TABLE numbers_to_replace")
+
+
+def test_remove_repeated_reviews(spark, scratch):
+    path, nan = f"{scratch}/r.parquet", float("nan")
+    rows = [(1, "Good food", 5.0, "A"), (2, "good food", 5.0, "A"), (3, None, nan, None), (4, None, None, None),
+            (5, "", None, None), (6, "Good food", 5.0, "A"), (7, None, nan, None), (8, "Good food", 5.0, "A ")]
+    spark.createDataFrame(rows, "id long, review_text string, rating double, restaurant_name string").write.parquet(path)
+    assert {r.id: r.copies for r in J.remove_repeated_reviews(spark, path).collect()} == \
+        {1: 2, 2: 1, 3: 2, 4: 1, 5: 1, 8: 1}
+    assert spark.read.parquet(path).columns == ["id", "review_text", "rating", "restaurant_name"]
+    assert {r.id: r.copies for r in J.remove_repeated_reviews(spark, path).collect()} == dict.fromkeys((1, 2, 3, 4, 5, 8), 1)
+
+
+@pytest.mark.parametrize("parts", [1, 2, 4, 7, 50])
+def test_id_ranges_share_out_every_row_once(spark, parts):
+    ids = [None, None, -5, -4, 0, 1, 2, 3, 19, 20, 21, 999]
+    rows = spark.createDataFrame([(i,) for i in ids], "id long")
+    for low, high in ((-5, 999), (0, 20), (3, 3), (None, None)):
+        conditions = S.id_ranges("id", low, high, parts)
+        assert len(conditions) <= parts
+        met = rows.select("id", sum((F.coalesce(F.expr(f"({c})"), F.lit(False)).cast("int") for c in conditions),
+                                    F.lit(0)).alias("n")).collect()
+        assert [r.n for r in met] == [1] * len(ids)
+
+
+def test_venue_issue_report_names_missing_columns(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/r.parquet")
+    with pytest.raises(ValueError, match="Review, Rating"):
+        J.venue_issue_report(spark, f"{scratch}/r.parquet")
+
+
+def test_an_export_drops_the_results_of_the_former_one(spark, scratch):
+    from tastemeter.sources.export import export_results
+
+    folder = f"{scratch}/export"
+    export_results({"model_predictions_SVM": spark.range(3), "key_issues": spark.range(2)}, folder)
+    export_results({"model_predictions_NaiveBayes": spark.range(3), "key_issues": spark.range(2)}, folder)
+    assert sorted(os.listdir(folder)) == ["key_issues", "model_predictions_NaiveBayes"]

@@ -1,5 +1,7 @@
 """Tokens, stop words and cleaned text on hand-worked reviews."""
 
+import pytest
+
 from tastemeter.operators import insights as I
 from tastemeter.operators import text as X
 
@@ -102,3 +104,13 @@ def test_clean_keyword():
     assert I.clean_keyword("value for money") == "valu money"
     assert I.clean_keyword("service") == "servic"
     assert I.clean_keyword("bug") == "bug"
+
+
+@pytest.mark.parametrize("character", "y-a 7é\n")
+def test_a_million_equal_characters(spark, character):
+    """Made-up texts of one repeated character pass through every text step."""
+    text = character * 1_000_000
+    rows = spark.createDataFrame([(f"good {text} food", text)], "Review string, other string")
+    assert X.preprocess_text(rows).first().cleaned_review.startswith("good")
+    assert X.preprocess_text(rows, "other").count() == 1
+    assert X.word_stems(rows).filter("word = 'good'").first().occurrences == 1
