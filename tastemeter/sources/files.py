@@ -56,25 +56,24 @@ def put_in_place(spark: SparkSession, written: str, path: str) -> str | None:
     return former
 
 
+def named(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path meets a glob pattern, in the order of their names."""
+    system, place = _at(spark, pattern)
+    return sorted(str(f.getPath()) for f in system.globStatus(place) or ())
+
+
 def current(spark: SparkSession, path: str) -> str:
     """``path``, or the folder it held before, if a replacement was cut off between its two renames."""
     if not exists(spark, path):
-        system, pattern = _at(spark, f"{path.rstrip('/')}{REPLACED}*")
-        former = sorted(str(f.getPath()) for f in system.globStatus(pattern) or ())
+        former = named(spark, f"{path.rstrip('/')}{REPLACED}*")
         if former:
             return former[-1]
     return path
 
 
-def move_files(spark: SparkSession, written: str, target: str, name: str) -> None:
-    """Move the data files of the folder ``written`` into the folder ``target``, as ``name`` and their own names.
-
-    Each file appears whole or not at all.  Calling it again moves what is left, so a move that
-    was cut off is completed and a finished one is not repeated.
-    """
-    system, folder = _at(spark, written)
-    system.mkdirs(_at(spark, target)[1])
-    for file in system.listStatus(folder):
-        part = file.getPath().getName()
-        if file.isFile() and not part.startswith(("_", ".")):
-            rename(spark, f"{written}/{part}", f"{target.rstrip('/')}/{name}-{part}")
+def move_files(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """Move the named files of one folder into another, in that order; each appears whole or not at all."""
+    system, folder = _at(spark, target)
+    system.mkdirs(folder)
+    for name in names:
+        rename(spark, f"{source}/{name}", f"{target.rstrip('/')}/{name}")
