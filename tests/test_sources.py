@@ -266,3 +266,28 @@ def test_an_export_drops_the_results_of_the_former_one(spark, scratch):
     export_results({"model_predictions_SVM": spark.range(3), "key_issues": spark.range(2)}, folder)
     export_results({"model_predictions_NaiveBayes": spark.range(3), "key_issues": spark.range(2)}, folder)
     assert sorted(os.listdir(folder)) == ["key_issues", "model_predictions_NaiveBayes"]
+
+
+@pytest.mark.parametrize("size", ["40", "333", "128m"])
+def test_csv_is_read_in_parts_at_record_starts(spark, scratch, size):
+    """Made-up records with line breaks, quotes and blank lines, cut into file ranges at every kind of place."""
+    texts = ["plain", 'a "quoted" word', "two\nlines", "\n\n,\n", 'ends with a quote"', "long " * 60 + "\n" + "x\n" * 90,
+             "carriage\r\nreturn", 'stray 12" pizza', "é, ü"]
+    want, out = [], []
+    for i in range(60):
+        text = texts[i % len(texts)]
+        bare = text.startswith(("plain", "stray"))
+        out.append(f"{i}," + (text if bare else '"' + text.replace('"', '""') + '"') + f",{i % 5}" + ("\r\n" if i % 7 == 0 else "\n"))
+        want.append((str(i), text, str(i % 5)))
+        out.append("\n" * (i % 11 == 0))
+    for name, part in (("a.csv", slice(0, 80)), ("b.csv", slice(80, None))):
+        _write(f"{scratch}/{name}", ("Restaurant,Review,Rating\n" + "".join(out[part])).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = CSV.read_reviews_csv(spark, scratch, number_col="line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [tuple(r)[:3] for r in sorted(got, key=lambda r: r.line)] == want
+    assert sorted(r.line for r in got) == list(range(1, 61))
