@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemeter.functions.ratings import lenient_rating
+from tastemeter.functions.ratings import lenient_rating, strict_number
 from tastemeter.operators import cleaning as C
 from tastemeter.operators import consolidation as D
 from tastemeter.operators import evaluation as E
@@ -28,6 +28,8 @@ from tastemeter.operators import text as X
 from tastemeter.operators.features import collect_terms, vocabulary
 from tastemeter.session import materialize
 from tastemeter.sources import tables as S
+from tastemeter.sources.csv import read_reviews_csv
+from tastemeter.sources.export import export_results
 
 
 def usable_feed(feed: DataFrame) -> DataFrame:
@@ -88,9 +90,7 @@ def import_reviews(spark: SparkSession, feed: DataFrame | str, target: str) -> D
     frame over the same input).
     """
     if isinstance(feed, str):
-        from tastemeter.sources.csv import read_reviews_csv
-
-        feed = read_reviews_csv(spark, feed)
+        feed = read_reviews_csv(spark, feed, number_col="row_no")
     if feed.isEmpty():
         raise ValueError("the import input has no rows")
     rows = import_rows(feed)
@@ -254,15 +254,27 @@ class Analysis:
 
     results: dict[str, DataFrame]
     best_model_name: str
-    best_model: PipelineModel
+    models: dict[str, PipelineModel]
+
+    @property
+    def best_model(self) -> PipelineModel:
+        return self.models[self.best_model_name]
 
 
 def profile_results(feed: DataFrame) -> dict[str, DataFrame]:
-    """Validation and profiles of the raw input and of its usable lines."""
-    usable = usable_feed(feed)
+    """Validation and profiles of the raw input and of its lines.
+
+    An input whose ratings are all valid is profiled as it is, bad texts included;
+    any other is cleaned first.
+    """
+    validation = materialize(P.validate_reviews(feed))
+    if validation.first()["is_valid"]:
+        usable = feed.withColumn("rating_value", strict_number("Rating", feed.schema["Rating"].dataType))
+    else:
+        usable = usable_feed(feed)
     lengths = X.review_length(usable)
     return {
-        "validation": P.validate_reviews(feed),
+        "validation": validation,
         "distinct_ratings": P.distinct_ratings(feed),
         "column_profile": P.column_profile(feed),
         "missing_values": P.column_profile(feed, missing_only=True),
@@ -302,7 +314,7 @@ def analyze_prepared(prepared: DataFrame, max_rows: int | None = None, **train_o
     labelled = prepared if max_rows is None else materialize(K.sample_reviews(prepared, max_rows))
     comparison, trained = model_comparison(labelled, **train_options)
     comparison = materialize(comparison)
-    name, model = best_of(comparison, trained)
+    name, _ = best_of(comparison, trained)
     best_scored = trained.scored[name]
     results = {
         "models_comparison": comparison,
@@ -316,7 +328,7 @@ def analyze_prepared(prepared: DataFrame, max_rows: int | None = None, **train_o
         results["feature_importance_RandomForest"] = importance_if_forest_best(comparison,
                                                                                trained)
     results.update(mining_results(prepared))
-    return Analysis(results, name, model)
+    return Analysis(results, name, trained.models)
 
 
 def analyze_reviews(feed: DataFrame, max_rows: int | None = None, **train_options) -> Analysis:
@@ -331,6 +343,62 @@ def analyze_reviews(feed: DataFrame, max_rows: int | None = None, **train_option
     return analysis
 
 
+# Each finding: the analysis result it comes from, what it is about, and its numbers.
+FINDINGS = {
+    "rating_distribution": ("rating_distribution", "rating", ("count", "percentage")),
+    "length_histogram": ("length_histogram", "bin", ("lo", "hi", "count")),
+    "top_restaurants": ("top_restaurants", "restaurant_name", ("review_count",)),
+    "class_balance": ("class_balance", "sentiment", ("count",)),
+    "top_words": ("top_words", "Word", ("Frequency",)),
+    "aspect_mentions": ("aspect_mentions", "aspect", ("count",)),
+    "aspect_impact": ("business_insights_aspects", "aspect", ("avg_rating", "pos_percentage", "mention_count")),
+    "key_issues": ("key_issues", "issue", ("count", "percentage")),
+    "compare_models": ("models_comparison", "Model", ("Accuracy", "Precision", "Recall", "F1_Score", "ROC_AUC")),
+}
+
+
+def findings(results: dict[str, DataFrame]) -> DataFrame:
+    """The main results of an analysis as one typed table, a row for each number.
+
+    Columns: ``result``, ``sentiment`` ('All' unless the result is split by it), ``item``,
+    ``measure``, ``value`` and, in place of it for measures of a model, ``model_score``.
+    """
+    words = results["word_frequency_positive"].unionByName(results["word_frequency_negative"])
+    tables = []
+    for name, (source, item, measures) in FINDINGS.items():
+        df = words if source == "top_words" else results[source]
+        split = F.col("sentiment") if name in ("top_words", "aspect_mentions") else F.lit("All")
+        numbers = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("number"))
+                                      for m in measures])).alias("n")
+        score = F.lit(name == "compare_models")
+        tables.append(df.select(split.alias("sentiment"), F.col(item).cast("string").alias("item"), numbers).select(
+            F.lit(name).alias("result"), "sentiment", "item", "n.measure",
+            F.when(~score, F.col("n.number")).alias("value"), F.when(score, F.col("n.number")).alias("model_score")))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def analyze_csv_export(spark: SparkSession, path: str, output: str, **train_options) -> DataFrame:
+    """Analyse a plain CSV export from file to findings, and store all that comes of it.
+
+    Lines are told apart by their place in the files, so each run samples and splits them
+    alike.  Under ``output`` go ``results`` (every result as CSV, a report for each model, the best
+    model's predictions and errors among them, and ``findings``) and ``models`` (each with its
+    vectorizer).  Returns the findings.  An input without rows, or without any that can be
+    labelled, is an error.
+    """
+    feed = materialize(read_reviews_csv(spark, path, number_col="row_no"))
+    analysis = analyze_reviews(feed, **train_options)
+    errors = f"prediction_errors_{analysis.best_model_name}"
+    results = {name: materialize(df) for name, df in analysis.results.items()}
+    found = materialize(findings(results))
+    if results[errors].isEmpty():
+        del results[errors]
+    export_results(results | {"findings": found}, f"{output}/results")
+    for name, model in analysis.models.items():
+        M.save_model(model, f"{output}/models/{name}")
+    return found
+
+
 def all_results(analysis: Analysis) -> DataFrame:
     """Every named result in one table: ``result`` and ``row``, the row's columns as JSON."""
     tables = [df.select(F.lit(name).alias("result"), F.to_json(F.struct("*")).alias("row"))

@@ -1,8 +1,11 @@
 """The whole analysis of a plain export: all results, from lines without numbers."""
 
+import os
+
 import pytest
 
 from tastemeter.plans import jobs as J
+from tastemeter.sources.csv import write_reviews_csv
 
 
 def test_analysis_of_an_export_without_line_numbers(spark):
@@ -17,3 +20,28 @@ def test_analysis_of_an_export_without_line_numbers(spark):
     assert sum(r["count"] for r in balance) == 60  # mining sees all rows, whatever bounds the training
     with pytest.raises(ValueError):
         J.analyze_reviews(export.limit(0))
+
+
+@pytest.mark.parametrize("valid", [True, False])
+def test_analysis_of_a_csv_file(spark, scratch, valid):
+    """Made-up lines; a file whose ratings are all valid is profiled with its bad texts."""
+    good, bad = "Lovely food and friendly staff, great service", "Cold food, rude waiter,\nterrible service"
+    rows = [(f"Cafe {i % 3}", f"{good if i % 2 else bad} {i}", "5" if i % 2 else "1") for i in range(60)]
+    rows += [("Cafe 9", None, "4"), ("Cafe 9", "short", "4" if valid else "Like")]
+    write_reviews_csv(spark.createDataFrame(rows, "Restaurant string, Review string, Rating string"), f"{scratch}/in.csv")
+    options = dict(trees=3, max_depth=3, folds=2, svm_max_iter=5)
+    found = J.analyze_csv_export(spark, f"{scratch}/in.csv", f"{scratch}/out", **options).collect()
+    value = {(r.result, r.sentiment, r.item, r.measure): r.value for r in found}
+    assert len(value) == len(found)
+    assert value.get(("rating_distribution", "All", "4.0", "count")) == (2 if valid else None)
+    assert value.get(("top_restaurants", "All", "Cafe 9", "review_count")) == (2 if valid else None)
+    assert value["length_histogram", "All", "1", "lo"] == (5 if valid else len(bad) + 2)
+    assert value["key_issues", "All", "rude_staff", "percentage"] == 100
+    assert value["aspect_mentions", "Positive", "food", "count"] == 30
+    scores = {(r.item, r.measure): r.model_score for r in found if r.result == "compare_models"}
+    assert len(scores) == 15 and all(0 <= s <= 1 for s in scores.values())
+    assert [r.result for r in found if (r.model_score is None) == (r.result == "compare_models")] == []
+    assert sorted(os.listdir(f"{scratch}/out/models")) == ["NaiveBayes", "RandomForest", "SVM"]
+    stored = os.listdir(f"{scratch}/out/results")
+    assert {"findings", "classification_report_SVM", "classification_report_NaiveBayes"} <= set(stored)
+    assert sum(name.startswith("model_predictions_") for name in stored) == 1
