@@ -15,8 +15,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemeter.session import materialize
+
 POS, NEG = "Positive", "Negative"
 
+#: Different scores whose running totals one task computes.
+RANGE_SIZE = 1_000_000
+
 
 def scored_rows(df: DataFrame, label_col: str = "sentiment") -> DataFrame:
     """Rows whose human label is exactly Positive or Negative, as id, actual, predicted, p."""
@@ -86,28 +91,36 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
 
 def score_steps(scored: DataFrame, score_col: str = "p_positive") -> DataFrame:
-    """Per distinct score: positives (tp_step) and negatives (fp_step) at that score."""
+    """Per distinct score: positives (tp_step) and negatives (fp_step) at that score, computed once."""
     a = F.col("actual")
-    return scored.filter(F.col(score_col).isNotNull()).groupBy(F.col(score_col).alias("score")).agg(
-        F.count_if(a == POS).alias("tp_step"), F.count_if(a == NEG).alias("fp_step"))
+    return materialize(scored.filter(F.col(score_col).isNotNull()).groupBy(F.col(score_col).alias("score")).agg(
+        F.count_if(a == POS).alias("tp_step"), F.count_if(a == NEG).alias("fp_step")))
 
 
-def running_totals(steps: DataFrame, ranges: int = 256) -> DataFrame:
-    """Exact running totals of tp_step and fp_step in descending score order.
+def score_ranges(steps: DataFrame, range_size: int) -> DataFrame:
+    """Add ``__r``, which numbers ranges of falling scores; there are as many as the scores need.
 
-    Adds cum_tp, cum_fp (inclusive), idx (1-based position), points (count)
-    and next_tp_step, next_fp_step (steps of the following, lower score; null
-    at the end).  Work per task is bounded by the size of one score range.
+    A range holds about ``range_size`` different scores, and at most a fifth more.
     """
-    spark = steps.sparkSession
+    ranges = max(2, -(-steps.count() // range_size))
     levels = [i / ranges for i in range(1, ranges)]
     cuts = steps.agg(F.percentile_approx("score", levels, 10 * ranges)).first()[0] or []
     cuts = cuts or [0.0]  # no scores: the ranges stay empty, but two of them are needed
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="__r",
                           handleInvalid="keep").transform(steps)
-    # Ranges are numbered by ascending score; walk them from the top.
-    bucketed = bucketed.withColumn("__r", (-F.col("__r")).cast("int"))
+    return bucketed.withColumn("__r", (-F.col("__r")).cast("int"))
+
+
+def running_totals(steps: DataFrame, range_size: int = RANGE_SIZE) -> DataFrame:
+    """Exact running totals of tp_step and fp_step in descending score order.
+
+    Adds cum_tp, cum_fp (inclusive), idx (1-based position), points (count)
+    and next_tp_step, next_fp_step (steps of the following, lower score; null
+    at the end).  Work per task is bounded by the size of one score range,
+    however many scores there are.
+    """
+    bucketed = score_ranges(steps, range_size)
     totals = bucketed.groupBy("__r").agg(
         F.sum("tp_step").alias("__tp"), F.sum("fp_step").alias("__fp"),
         F.count("*").alias("__n"), F.max_by(F.struct("tp_step", "fp_step"), "score").alias("__first"))
@@ -134,7 +147,7 @@ def running_totals(steps: DataFrame, ranges: int = 256) -> DataFrame:
 
 
 def roc_curve(scored: DataFrame, score_col: str = "p_positive", drop_intermediate: bool = True,
-              ranges: int = 256) -> DataFrame:
+              range_size: int = RANGE_SIZE) -> DataFrame:
     """ROC points (threshold, fpr, tpr) in descending threshold order, (0, 0) first.
 
     A point is dropped when neither count changes its step size there
@@ -144,7 +157,7 @@ def roc_curve(scored: DataFrame, score_col: str = "p_positive", drop_intermediat
     totals = steps.agg(F.sum("tp_step").alias("P"), F.sum("fp_step").alias("N"))
     p_tot = totals.select("P").scalar()
     n_tot = totals.select("N").scalar()
-    pts = running_totals(steps, ranges)
+    pts = running_totals(steps, range_size)
     keep = ((F.col("idx") == 1) | (F.col("idx") == F.col("points"))
             | (F.col("next_tp_step") != F.col("tp_step"))
             | (F.col("next_fp_step") != F.col("fp_step")))
@@ -160,10 +173,10 @@ def roc_curve(scored: DataFrame, score_col: str = "p_positive", drop_intermediat
     return origin.unionByName(curve)
 
 
-def roc_auc(scored: DataFrame, score_col: str = "p_positive", ranges: int = 256) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str = "p_positive", range_size: int = RANGE_SIZE) -> DataFrame:
     """Exact ROC AUC: trapezoids under the full curve (ties count half); null for one class."""
     steps = score_steps(scored, score_col)
-    pts = running_totals(steps, ranges)
+    pts = running_totals(steps, range_size)
     area = pts.agg(
         F.sum(F.col("fp_step") * (F.col("cum_tp") - F.col("tp_step") / 2.0)).alias("a"),
         F.sum("tp_step").alias("P"), F.sum("fp_step").alias("N"))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tastemeter.operators import evaluation as E
+from tastemeter.plans import jobs as J
 
 # id, actual, predicted, p_positive
 SCORED = [(1, "Positive", "Positive", 0.9), (2, "Positive", "Positive", 0.8),
@@ -100,9 +101,9 @@ def test_auc_and_curve_match_brute_force_across_score_ranges(spark, seed):
     rows = [(i, rnd.choice(["Positive", "Negative"]), "Positive", round(rnd.random(), 2))
             for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    assert E.roc_auc(df, ranges=16).first().roc_auc == pytest.approx(_brute_auc(rows))
+    assert E.roc_auc(df, range_size=7).first().roc_auc == pytest.approx(_brute_auc(rows))
     got = [(r.threshold, round(r.fpr, 9), round(r.tpr, 9))
-           for r in E.roc_curve(df, ranges=16).collect()]
+           for r in E.roc_curve(df, range_size=7).collect()]
     got.sort(key=lambda t: (t[0] is not None, -(t[0] or 0)))
     assert got == _brute_curve(rows)
 
@@ -117,3 +118,19 @@ def test_no_scores_give_no_curve_and_no_area(spark):
     none = spark.createDataFrame([("Positive", None), ("Negative", None)], "actual string, p_positive double")
     assert E.roc_curve(none).count() == 0
     assert E.roc_auc(none).first()[0] is None
+
+
+def test_score_ranges_stay_small_as_scores_grow(spark):
+    for n in (500, 5_000, 50_000):
+        steps = spark.range(n).selectExpr("pow(id / 50000, 3) AS score", "1 AS tp_step", "1 AS fp_step")
+        assert E.score_ranges(steps, 1000).groupBy("__r").count().agg({"count": "max"}).first()[0] <= 1200
+
+
+def test_metrics_history_has_text_where_a_model_has_no_area(spark, scratch):
+    compared = spark.createDataFrame([("SVM", 0.9, 0.8, 0.7, 0.6, None), ("NaiveBayes", 0.9, 0.8, 0.7, 0.6, 0.5)],
+                                     "Model string, Accuracy double, Precision double, Recall double, F1_Score double, "
+                                     "ROC_AUC double")
+    for _ in range(2):
+        appended = J.log_model_metrics(compared, f"{scratch}/metrics.parquet")
+        assert {(r.Model, r.ROC_AUC) for r in appended.collect()} == {("SVM", "N/A"), ("NaiveBayes", "0.5")}
+    assert spark.read.parquet(f"{scratch}/metrics.parquet").count() == 4
