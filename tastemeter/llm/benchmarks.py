@@ -34,13 +34,13 @@ def words_of(text: str | None) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(_PLAIN).split() if isinstance(text, str) else []
 
 
-def shingle_hashes(ids: np.ndarray) -> np.ndarray:
-    """One hash for each run of ``SHINGLE`` word ids."""
-    n = len(ids) - SHINGLE + 1
+def shingle_hashes(ids: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """One hash for each run of ``size`` word ids."""
+    n = len(ids) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     out = mixed(ids[:n])
-    for k in range(1, SHINGLE):
+    for k in range(1, size):
         out = joined(out, ids[k:n + k])
     return out
 
@@ -64,12 +64,15 @@ class ItemIndex:
         self.vocabulary: dict[bytes, int] = {}
         self.items, places = [], defaultdict(set)
         self.near: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
+        self.short: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(SHINGLE)]
         flips = [x for x in range(256) if x.bit_count() <= RADIUS // BLOCKS]
         for item_id, text in items:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)],
                            np.uint64)
             shingles = shingle_hashes(ids)
             if not len(shingles):
+                if len(ids):
+                    self.short[len(ids)][int(shingle_hashes(ids, len(ids))[0])].append(item_id)
                 continue
             at, print_ = len(self.items), simhash(shingles)
             self.items.append((item_id, len(ids), print_, Counter(shingles.tolist())))
@@ -86,11 +89,17 @@ class ItemIndex:
         words = words_of(text)
         get = self.vocabulary.get
         ids = np.array([get(w, 0) for w in words], np.uint64)
+        found: dict[int, tuple[float, int]] = {}
+        for size, items in enumerate(self.short):
+            if items:
+                keys = shingle_hashes(ids, size)
+                for at in np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64)))[::-1].tolist():
+                    found |= {item_id: (1.0, -at) for item_id in items[int(keys[at])]}
         known = ids > 0
         full = np.flatnonzero(np.convolve(known, np.ones(SHINGLE, np.int64), "valid") == SHINGLE) \
             if len(ids) >= SHINGLE else []
         if not len(full) or not len(self.known):
-            return {}
+            return {i: (score, -start) for i, (score, start) in found.items()}
         keys = mixed(ids[full])
         for k in range(1, SHINGLE):
             keys = joined(keys, ids[full + k])
@@ -100,7 +109,6 @@ class ItemIndex:
         if windows:  # equal ids for unknown words would make equal shingles, which pull a fingerprint one way
             for at in np.flatnonzero(~known).tolist():
                 ids[at] = UNKNOWN + crc32(words[at])
-        found: dict[int, tuple[float, int]] = {}
         for start, size in sorted(windows):
             shingles = shingle_hashes(ids[start:start + size])
             print_ = simhash(shingles)
@@ -117,12 +125,13 @@ MATCHES = "array<struct<item_id: bigint, similarity: double, word: bigint>>"
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8,
-               part: int = 20_000_000) -> DataFrame:
+               part: int = 20_000_000, shortest: int = 1) -> DataFrame:
     """Add ``matches``: the benchmark items that each document holds.
 
     ``benchmark`` has ``item_id`` and ``text``.  It is searched in parts of about
-    ``part`` characters, so what workers hold is bounded however large it is.  Items
-    and documents under five words, null texts and empty tables match nothing.  All
+    ``part`` characters, so what workers hold is bounded however large it is.  Items under
+    five words have no shingles and are found as whole sequences of words; those of fewer than
+    ``shortest`` words are left out.  Null texts and empty tables match nothing.  All
     columns of ``documents`` stay; ``word`` counts from 0.
     """
     spark, name = documents.sparkSession, "matches"
@@ -136,7 +145,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8,
         broadcast = spark.sparkContext.broadcast(sorted((r["item_id"], r["text"]) for r in rows))
 
         def search(batches: Iterator[pa.RecordBatch], broadcast=broadcast) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(broadcast.value)
+            index = ItemIndex([(i, text) for i, text in broadcast.value if len(words_of(text)) >= shortest])
             for batch in batches:
                 new = [[{"item_id": i, "similarity": score, "word": word} for i, (score, word) in
                         sorted(index.matches(text, least).items())] for text in batch.column("text").to_pylist()]

@@ -216,7 +216,8 @@ def find_licenses(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), tex
     known = SENTENCES if sentences is None else sentences
     body = F.coalesce(F.col(text), F.lit(""))
     may_have = body.rlike(_MAY_HAVE) if sentences is None else F.lit(True)
-    words = F.regexp_replace(F.lower(body), r"(?:(?<!\d)\+|[^\p{L}\p{N}+])+", " ")
+    # A plus sign counts only after a version.  One class for all the rest: a repeated group would recurse for each character.
+    words = F.regexp_replace(F.regexp_replace(F.lower(body), r"(?<!\d)\+", " "), r"[^\p{L}\p{N}+]+", " ")
     words = F.regexp_replace(F.trim(F.regexp_replace(words, "licence", "license")), _NO_NOTICE, "")
     nothing = F.array().cast("array<string>")
     read = documents.select(*keys, F.when(may_have, body).alias("body"), F.when(may_have, words).alias("words"))

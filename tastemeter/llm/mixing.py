@@ -87,35 +87,40 @@ def _flown(chance: np.ndarray, size: np.ndarray, luck: np.ndarray, land: bool) -
     return np.array(chance)
 
 
-def balanced(chance: np.ndarray, size: np.ndarray, luck: np.ndarray) -> np.ndarray:
-    """Decide every unit of a block sorted by falling size.
-
-    A long document that stays undecided would move many words in the landing.
-    So the longer half lands first, the words it missed are made up by the
-    chances of the shorter half, and that half is treated alike.
-    """
-    chance, start = chance.astype(float), 0
-    wanted = float((chance * size).sum())
-    while start < len(chance):
-        end = start + max(4, (len(chance) - start) // 2)
-        chance[start:end] = _flown(chance[start:end], size[start:end], luck[start:end], True)
-        rest, words = chance[end:], size[end:]
-        short = wanted - float((chance * size).sum())
-        room = float((words * ((1 - rest) if short > 0 else rest)).sum())
-        if room:
-            part = min(1.0, abs(short) / room)
-            chance[end:] = rest + part * (1 - rest) if short > 0 else rest * (1 - part)
-        start = end
-    return chance
+def _fitted(chosen: np.ndarray, size: np.ndarray, wanted: float) -> np.ndarray:
+    """Swap a chosen document for another one, or for none, as long as that brings the words nearer to ``wanted``."""
+    chosen = chosen.copy()
+    while True:
+        short = wanted - float(size[chosen].sum())
+        # The last entry on each side stands for no document.
+        inside, outside = (np.r_[np.flatnonzero(side), -1] for side in (chosen, ~chosen))
+        gone, come = (np.where(side < 0, 0.0, size[side]) for side in (inside, outside))
+        order = np.argsort(come, kind="stable")
+        after = np.clip(np.searchsorted(come[order], gone + short), 1, len(order) - 1) if len(order) > 1 else np.zeros(len(gone), int)
+        pairs = np.concatenate([np.column_stack([np.arange(len(gone)), order[np.maximum(after - back, 0)]]) for back in (0, 1)])
+        left = np.abs(short - come[pairs[:, 1]] + gone[pairs[:, 0]])
+        best = int(left.argmin())
+        if left[best] > abs(short) - 1e-6:
+            return chosen
+        out, new = inside[pairs[best, 0]], outside[pairs[best, 1]]
+        if out >= 0:
+            chosen[out] = False
+        if new >= 0:
+            chosen[new] = True
 
 
 def _flight(group: pd.DataFrame) -> pd.DataFrame:
+    """Fly a block; a source's last block also lands, and then makes up the words that the landing missed."""
     last = bool((group["blocks"] == 1).all())
-    group = group.sort_values(["size", "turn"] if last else ["turn", "size"],
-                              ascending=[not last, True], kind="stable")
+    # Long documents come first, so that what stays undecided is short.
+    group = group.sort_values(["size", "turn"], ascending=[False, True], kind="stable")
     chance, size = group["chance"].to_numpy(float), group["size"].to_numpy(float)
     luck = (group["luck"].to_numpy() % 1_000_003 + 0.5) / 1_000_003
-    group["chance"] = balanced(chance, size, luck) if last else _flown(chance, size, luck, False)
+    flown = _flown(chance, size, luck, last)
+    open_ = (chance > 0) & (chance < 1)
+    if last and open_.any():
+        flown[open_] = _fitted(flown[open_] > 0.5, size[open_], float((chance * size)[open_].sum()))
+    group["chance"] = flown
     return group
 
 

@@ -57,14 +57,13 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: float = 0.3, least: int = 2_000,
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: float = 0.4,
                     tables: int = 5, projections: int = 4, width: float = 2.0, seed: int = 11) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows where ``is_query``, and
     every row but the query's own is a candidate.  A query sees ``share`` of the rows in
-    each table, and at least ``least``, so small tables are searched whole.  Ties go to the
-    smaller id.  Vectors that are null, zero, of an uncommon length, or hold null or
+    each table, however many there are, and at least ``k``.  Ties go to the smaller id.  Vectors that are null, zero, of an uncommon length, or hold null or
     non-finite components take no part, nor do rows without an id.  Of equal vectors
     only the ``k + 1`` smallest ids can be among the nearest, so others are set aside
     before anything is compared, however many there are.
@@ -102,7 +101,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: fl
                .groupBy("table", "cell").agg(F.sum("rows").alias("rows")).orderBy("table", "cell").collect())
     cells = [np.array([r["cell"] for r in counted if r["table"] == t], np.int16) for t in range(tables)]
     rows = [np.array([r["rows"] for r in counted if r["table"] == t], np.int64) for t in range(tables)]
-    seen = max(least, share * sum(rows[0].tolist()))
+    seen = max(k + 1, share * sum(rows[0].tolist()))
     shared = spark.sparkContext.broadcast((cells, rows))
 
     def search(both: pa.Table) -> pa.Table:

@@ -31,14 +31,19 @@ _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _MARK = np.dtype([("hash", "<u4"), ("at", "<u4"), ("number", "<i8")])
 
 
-def numbered(documents: DataFrame) -> DataFrame:
+def shares_ids(documents: DataFrame) -> bool:
+    """Whether some rows share a ``doc_id`` or lack one."""
+    return bool(documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null").limit(1).count())
+
+
+def numbered(documents: DataFrame, shared: bool | None = None) -> DataFrame:
     """Add ``number``: unique for each distinct (``doc_id``, ``text``), in the order of ``doc_id``.
 
     It is ``doc_id`` itself where ids are unique, the usual case.  Otherwise the
-    distinct pairs are sorted and counted, null ids last, without moving texts.
+    distinct pairs are sorted and counted, null ids last, without moving texts.  ``shared``
+    tells which case it is, where the caller knows it from ``shares_ids``.
     """
-    repeated = documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null").limit(1).count()
-    if not repeated:
+    if not (shares_ids(documents) if shared is None else shared):
         return documents.withColumn("number", F.col("doc_id").cast("long"))
     body = F.xxhash64("text")
     pairs = (documents.select("doc_id", body.alias("body")).distinct()

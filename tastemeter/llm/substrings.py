@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemeter.llm.repeats import byte_units, chosen, chunks, covered, marks, numbered, repeated_marks, span_hashes
+from tastemeter.llm.repeats import (byte_units, chosen, chunks, covered, marks, numbered, repeated_marks, shares_ids,
+                                    span_hashes)
 from tastemeter.llm.shared import joined, runs, sorted_groups
 
 #: Marks sorted together, unless one hash has more.
@@ -163,8 +164,10 @@ def drop_repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
     are ordered by a hash of their texts; equal rows are one document and get equal results.
     """
     # Both joins below take the same columns and rows, so that Spark shuffles the texts once.
-    documents = numbered(documents).select("number", "doc_id", "text").filter("number is not null")
-    spans = repeated_spans(documents, width)
+    shared = shares_ids(documents)
+    documents = numbered(documents, shared).select("number", "doc_id", "text").filter("number is not null")
+    # A row doesn't repeat the rows that are equal to it, so of these only one is compared.
+    spans = repeated_spans(documents.dropDuplicates(["number"]) if shared else documents, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -265,7 +265,7 @@ def test_hashing_finds_most_neighbours_in_a_larger_table(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(6000, 16)) + 1.5 * draw.normal(size=(12, 16))[np.arange(6000) % 12]
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    got = nearest.nearest_vectors(frame, F.col("vec_id") % 100 == 0, least=500).toPandas()
+    got = nearest.nearest_vectors(frame, F.col("vec_id") % 100 == 0).toPandas()
     hits = 0
     for q, found in got.groupby("query_id"):
         scores = vectors @ vectors[q]
@@ -333,3 +333,36 @@ def test_long_benchmark_items_with_a_replaced_run_match_brute_force(size):
 
 def test_content_address_is_sha256(spark):
     assert spark.range(1).select(secrets.content_id(F.lit("é"))).first()[0] == hashlib.sha256("é".encode()).hexdigest()
+
+
+def test_equal_rows_do_not_repeat_each_other(spark):
+    """Made-up texts; a row loses what an earlier document or its own text repeats, not what its copies hold."""
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, f"{text} more"), (None, "x" * 300)], "doc_id long, text string")
+    got = sorted((r.doc_id or 9, r.n_removed) for r in substrings.drop_repeated_bytes(rows).collect())
+    assert got == [(1, 0), (1, 0), (2, len(text)), (9, 299)]
+
+
+def test_items_under_five_words_are_found_whole(spark):
+    rows = spark.createDataFrame([(1, "It was Forty-Two, he said."), (2, "forty and two"), (3, "Two"), (4, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "forty two"), (8, "Two"), (9, "!")], "item_id long, text string")
+    found = {r.doc_id: [(m.item_id, m.word) for m in r.matches] for r in benchmarks.find_items(rows, items).collect()}
+    assert found == {1: [(7, 2), (8, 3)], 2: [(8, 2)], 3: [(8, 0)], 4: []}
+    assert not any(r.matches for r in benchmarks.find_items(rows, items, shortest=5).collect())
+
+
+@pytest.mark.parametrize("character", "-+ a7é")
+def test_licenses_beside_a_million_equal_characters(spark, character):
+    """Made-up texts with a licence and a very long run of one character."""
+    rows = spark.createDataFrame([(1, f"Released under the MIT License.\n{character * 1_000_000}")], "doc_id long, text string")
+    assert licenses.find_licenses(rows).first().licenses == ["MIT"]
+
+
+def test_small_sources_meet_their_targets(spark):
+    """Few documents of very different sizes, as made up here, can still add up to the target."""
+    draw = random.Random(12)
+    frame = spark.createDataFrame([(i, "w " * int(draw.paretovariate(0.7) * 9 % 9000), f"s{i % 12}") for i in range(600)],
+                                  "doc_id long, text string, source string")
+    for r in mixing.mix_sources(frame).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 0.005 * r.target + 2
