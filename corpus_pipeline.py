@@ -52,8 +52,9 @@ def one_of_similar(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    found = benchmarks.find_items(_packed(documents), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents that hold no item of the ``benchmark`` table; items under five words occur by chance and don't count."""
+    found = benchmarks.find_items(_packed(documents), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                  shortest=benchmarks.SHINGLE)
     return _unpacked(found.filter(F.size("matches") == 0), documents)
 
 
