@@ -49,3 +49,11 @@ def test_texts_with_letters_stay_where_none_is_labelled(spark, folder):
 
 def test_run_gives_the_last_stage(spark, folder):
     assert {"doc_id", "text", "copies"} <= set(corpus_pipeline.run(spark, folder).columns)
+
+
+def test_report_follows_the_stages(spark, folder):
+    found = corpus_pipeline.report(spark, folder).orderBy("step").collect()
+    assert [r.stage for r in found] == [name for name, _ in corpus_pipeline.STAGES]
+    assert [r.documents_in for r in found] == [17, 14, 12, 11, 11]
+    assert all(a.documents_out == b.documents_in and a.words_out == b.words_in for a, b in zip(found, found[1:]))
+    assert {(r.source, r.lang) for r in found} == {("s", "en")}
