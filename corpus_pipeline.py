@@ -9,13 +9,15 @@ has written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemeter.llm import benchmarks, language, mixing, secrets, similar
 from tastemeter.llm.repeats import numbered
-from tastemeter.llm.shared import checkpointed, shared_folder
+from tastemeter.llm.shared import WORD, checkpointed, shared_folder
 
 _CORE = ("doc_id", "text", "source")
 
@@ -88,15 +90,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder.
+def _results(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The ``documents`` of a folder, then what each stage leaves of them.
 
-    Results between stages are Parquet files in a new folder under the session's
-    checkpoint folder.
+    All but the last are read from Parquet files, which go to a new folder under the
+    session's checkpoint folder.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     written = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
+    yield documents
     for number, (_, stage) in enumerate(STAGES[:-1]):
         stage(spark, documents, folder).write.parquet(f"{written}/{number}")
         documents = spark.read.parquet(f"{written}/{number}")
-    return STAGES[-1][1](spark, documents, folder)
+        yield documents
+    yield STAGES[-1][1](spark, documents, folder)
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder."""
+    return list(_results(spark, folder))[-1]
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and words that go into each stage and come out of it, by source and labelled language.
+
+    Columns: ``step`` (from 1), ``stage``, ``source``, ``lang``, ``documents_in``, ``documents_out``,
+    ``words_in`` and ``words_out``.  Words that the mix repeats count each time.
+    """
+    counts = []
+    for step, documents in enumerate(_results(spark, folder)):
+        copies = F.col("copies") if step == len(STAGES) else F.lit(1)
+        words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long") * copies
+        counts.append(documents.groupBy("source", "lang").agg(
+            F.lit(step).alias("step"), F.count("*").alias("documents"), F.sum(words).alias("words")))
+    # What one stage leaves is what the next one gets.
+    none = F.lit(0).cast("long")
+    names = ("documents_in", "documents_out", "words_in", "words_out")
+
+    def side(step, *values):
+        return F.struct(step.alias("step"), *[value.alias(name) for name, value in zip(names, values)])
+
+    n, words = F.col("documents"), F.col("words")
+    both = reduce(DataFrame.unionByName, counts).select("source", "lang", F.explode(F.array(
+        side(F.col("step") + 1, n, none, words, none), side(F.col("step"), none, n, none, words))).alias("side"))
+    stages = F.array(*[F.lit(name) for name, _ in STAGES])
+    return (both.select("source", "lang", "side.*").filter(F.col("step").between(1, len(STAGES)))
+            .groupBy("step", F.element_at(stages, F.col("step")).alias("stage"), "source", "lang")
+            .agg(*[F.sum(name).alias(name) for name in names]))
