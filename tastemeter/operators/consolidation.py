@@ -1,10 +1,12 @@
-"""Several stored rows about one review, made one: repeated imports and repeated scoring runs."""
+"""Several rows about one thing, made one: repeated imports, repeated scoring runs, spellings of a venue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemeter.functions.text import WHITESPACE
+
 LABELS = ("Positive", "Negative")
 
 
@@ -37,3 +39,19 @@ def resolve_sentiments(reviews: DataFrame, predictions: DataFrame) -> DataFrame:
         F.when(human, "human").when(lead != 0, "model").when(F.col("positive_votes") > 0, "conflict")
         .otherwise("none").alias("source"),
         "positive_votes", "negative_votes")
+
+
+def unify_names(df: DataFrame, name_col: str = "Restaurant", collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Every spelling of a venue with the name that all of them should get, and the lines that use them.
+
+    Spellings belong together when they differ only in case, accents and white space; blank ones
+    do too.  The most frequent spelling names the venue, without white space at its ends; ties go
+    to the first in code-point order.  Lines are counted before spellings are compared.
+    """
+    counts = df.filter(F.col(name_col).isNotNull()).groupBy(F.col(name_col).alias("Restaurant")).agg(
+        F.count("*").alias("line_count"))
+    trimmed = F.regexp_replace("Restaurant", rf"\A{WHITESPACE}+|{WHITESPACE}+\z", "")
+    same = Window.partitionBy(F.collate(F.regexp_replace(trimmed, f"{WHITESPACE}+", " "), collation))
+    best = same.orderBy(F.desc("line_count"), "Restaurant")
+    return counts.select("Restaurant", F.first(trimmed).over(best).alias("venue"), "line_count",
+                         F.sum("line_count").over(same).alias("venue_lines"))

@@ -7,6 +7,8 @@ categories a lexicon has.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,6 +162,80 @@ def monthly_trend(df: DataFrame, lexicon=None, match: str = "substring", text_co
                                      *_issue_counts("text", "rating", lexicon, match))
 
 
+def least_squares(rows: list[tuple[tuple[int, ...], int, float]]) -> list[float | None]:
+    """Amounts, after a constant, that describe the values best; None where several would do.
+
+    ``rows`` are (marks, how many, sum of their values).  The equations are solved exactly.
+    """
+    size = len(rows[0][0]) + 1 if rows else 0
+    table = [[Fraction(0)] * (size + 1) for _ in range(size)]
+    for marks, n, total in rows:
+        x = (1, *marks)
+        for i in range(size):
+            for j in range(size):
+                table[i][j] += x[i] * x[j] * n
+            table[i][size] += x[i] * Fraction(total)
+    leading: dict[int, list[Fraction]] = {}
+    for column in range(size):
+        row = next((r for r in table if r[column] and not any(r is done for done in leading.values())), None)
+        if row is None:
+            continue
+        row[:] = [v / row[column] for v in row]
+        for other in table:
+            if other is not row and other[column]:
+                other[:] = [a - other[column] * b for a, b in zip(other, row)]
+        leading[column] = row
+    free = set(range(size)) - set(leading)
+    return [float(leading[j][size]) if j in leading and not any(leading[j][k] for k in free) else None
+            for j in range(1, size)]
+
+
+def issue_rating_cost(df: DataFrame, lexicon=None, match: str = "substring", text_col: str = "Review",
+                      rating_col: str = "rating_value") -> DataFrame:
+    """How many stars each complaint type goes with, the others held equal, and what the mean rating would gain.
+
+    Reviews are counted by the issues they show together, at most 32 combinations for five
+    issues, and least squares are solved on those counts.
+    """
+    lexicon, spark = lexicon or L.KEY_ISSUES, df.sparkSession
+    texts = df.select(F.col(rating_col).alias("rating"), cleaned_text(text_col).alias("text"))
+    groups = texts.groupBy(*[keyword_hit(F.col("text"), words, match).cast("int").alias(issue)
+                             for issue, words in lexicon.items()]).agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total")).collect()
+    rows = [(tuple(r[issue] for issue in lexicon), r["n"], r["total"]) for r in groups]
+    stars = least_squares(rows) or [None] * len(lexicon)
+    n = sum(r[1] for r in rows)
+    shown = [sum(count for marks, count, _ in rows if marks[i]) for i in range(len(lexicon))]
+    return spark.createDataFrame(
+        [(issue, count, s, None if s is None else -s * count / n) for issue, count, s in zip(lexicon, shown, stars)],
+        "issue string, reviews long, stars double, rating_gain double")
+
+
+def unexplained_complaints(prepared: DataFrame, k: int = 20, lexicon=None, match: str = "substring") -> DataFrame:
+    """Words and pairs of words that set apart the negative reviews that no complaint type covers.
+
+    A phrase counts once for each review.  Ranked by its share of the unexplained reviews less
+    its share of the positive ones, compared as whole numbers, so that equal differences tie.
+    """
+    every = [word for words in (lexicon or L.KEY_ISSUES).values() for word in words]
+    text, positive = F.col("cleaned_review"), F.col("sentiment") == "Positive"
+    rows = materialize(prepared.filter(positive | ~keyword_hit(text, every, match)).select(
+        positive.alias("positive"), T.words("cleaned_review", 1).alias("words")))
+    after = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("b"))
+    phrases = F.array_distinct(F.concat("words", F.array_compact(
+        F.transform(after, lambda pair: F.concat(pair["a"], F.lit(" "), pair["b"])))))
+    totals = {r["positive"]: r["count"] for r in rows.groupBy("positive").count().collect()}
+    good, bad = (F.lit(totals.get(kind) or 1).cast("decimal(19,0)") for kind in (True, False))
+    counts = rows.select("positive", F.explode(phrases).alias("phrase")).groupBy("phrase").agg(
+        F.count_if(~F.col("positive")).alias("unexplained_count"), F.count_if("positive").alias("positive_count"))
+    lead = F.col("unexplained_count").cast("decimal(19,0)") * good - F.col("positive_count").cast("decimal(19,0)") * bad
+    top = counts.withColumn("lead", lead).filter("lead > 0").orderBy(F.desc("lead"), "phrase").limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.desc("lead"), "phrase")).alias("rank"), "phrase", "unexplained_count",
+        "positive_count", (F.col("unexplained_count") / F.lit(totals.get(False) or 1)).alias("unexplained_share"),
+        (F.col("positive_count") / F.lit(totals.get(True) or 1)).alias("positive_share"))
+
+
 def top_words(df: DataFrame, k: int = 20, min_length: int = 3,
               text_col: str = "cleaned_review", label_col: str = "sentiment") -> DataFrame:
     """The ``k`` most frequent words per sentiment, ties by word; ranked 1..k.

@@ -476,3 +476,18 @@ def resolve_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """One final sentiment for each new review, from its label or its stored predictions."""
     return D.resolve_sentiments(S.load_table(spark, folder, "new_reviews"),
                                 S.load_table(spark, folder, "review_predictions"))
+
+
+def issue_rating_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each complaint type costs in stars, over all usable feed lines."""
+    return I.issue_rating_cost(_usable(spark, folder))
+
+
+def unexplained_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of negative reviews that no complaint type covers, to extend the keywords by."""
+    return I.unexplained_complaints(_prepared(spark, folder))
+
+
+def unify_venue_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a venue in the feed, with one common name."""
+    return D.unify_names(_feed(spark, folder))

@@ -10,9 +10,12 @@ only the Porter stemmer (tested on its own) is shared.
 import math
 import os
 import re
+import unicodedata
 from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -174,7 +177,8 @@ def test_stratified_split_properties(spark, folder, prepared_rows):
 
 
 def _issues(text):
-    return [issue for issue, words in KEY_ISSUES.items() if any(w in _clean(text) for w in words)]
+    cleaned = _clean(text)
+    return [issue for issue, words in KEY_ISSUES.items() if any(w in cleaned for w in words)]
 
 
 def test_venue_issue_report(spark, folder):
@@ -220,3 +224,46 @@ def test_monthly_service_trend(spark, folder):
         assert (r.reviews, r.negative_reviews) == (len(ratings), sum(x < 3 for x in ratings))
         assert math.isclose(r.avg_rating, sum(ratings) / len(ratings))
         assert {i: r[i] for i in KEY_ISSUES} == {i: issues[i] for i in KEY_ISSUES}
+
+
+def test_issue_rating_cost(spark, folder):
+    rows = [(_lenient(r["Rating"]), set(_issues(r["Review"])))
+            for r in pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist()
+            if _lenient(r["Rating"]) is not None and _usable(r["Review"])]
+    marks = np.array([[1, *[issue in shown for issue in KEY_ISSUES]] for _, shown in rows], float)
+    stars = np.linalg.lstsq(marks, np.array([rating for rating, _ in rows]), rcond=None)[0][1:]
+    got = {r.issue: r for r in Q.issue_rating_cost(spark, folder).collect()}
+    for i, issue in enumerate(KEY_ISSUES):
+        n = int(marks[:, i + 1].sum())
+        assert got[issue].reviews == n
+        assert math.isclose(got[issue].stars, stars[i], abs_tol=1e-9)
+        assert math.isclose(got[issue].rating_gain, -stars[i] * n / len(rows), abs_tol=1e-9)
+
+
+def test_unexplained_complaints(spark, folder, prepared_rows):
+    count, total = {True: Counter(), False: Counter()}, Counter()
+    for r in prepared_rows:
+        good = r["sentiment"] == "Positive"
+        if good or not any(w in r["cleaned_review"] for words in KEY_ISSUES.values() for w in words):
+            words = r["cleaned_review"].split()
+            total[good] += 1
+            count[good].update({*words, *map(" ".join, zip(words, words[1:]))})
+    lead = {p: Fraction(n, total[False]) - Fraction(count[True][p], total[True]) for p, n in count[False].items()}
+    want = sorted((p for p in lead if lead[p] > 0), key=lambda p: (-lead[p], p))[:20]
+    got = sorted(Q.unexplained_complaints(spark, folder).collect())
+    assert [(r.rank, r.phrase, r.unexplained_count, r.positive_count) for r in got] == \
+        [(i, p, count[False][p], count[True][p]) for i, p in enumerate(want, 1)]
+    assert all(math.isclose(r.unexplained_share, r.unexplained_count / total[False]) for r in got)
+
+
+def test_unify_venue_names(spark, folder):
+    lines = Counter(r["Restaurant"] for r in pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist())
+    del lines[None]
+    venues = {}
+    for name in lines:
+        bare = "".join(c for c in unicodedata.normalize("NFD", name.casefold()) if not unicodedata.combining(c))
+        venues.setdefault(" ".join(bare.split()), []).append(name)
+    want = {name: (min(names, key=lambda n: (-lines[n], n)).strip(), lines[name], sum(lines[n] for n in names))
+            for names in venues.values() for name in names}
+    got = {r.Restaurant: (r.venue, r.line_count, r.venue_lines) for r in Q.unify_venue_names(spark, folder).collect()}
+    assert got == want and len(venues) < len(lines)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemeter.operators import cleaning as C
+from tastemeter.operators.consolidation import unify_names
+from tastemeter.operators.insights import least_squares
 from tastemeter.plans import jobs as J
 
 # raw rating -> (lenient, strict), None when the line is dropped
@@ -111,3 +113,18 @@ def test_cleaning_is_idempotent(spark):
     twice = J.usable_feed(once.drop("Rating").withColumn("Rating", F.col("rating_value").cast("string"))
                           .drop("rating_value"))
     assert once.count() == twice.count()
+
+
+def test_least_squares_leaves_open_what_the_rows_do_not_settle():
+    # The second mark never shows and the last two always show together.
+    rows = [((0, 0, 0, 0), 4, 20.0), ((1, 0, 0, 0), 2, 6.0), ((0, 0, 1, 1), 1, 1.0)]
+    assert least_squares(rows) == [-2.0, None, None, None]
+    assert least_squares([]) == []
+
+
+def test_venue_spellings_with_white_space_and_accents(spark):
+    names = ["Caf\u00e9  Uno", "cafe uno ", "cafe uno ", "\u3000CAFE\tUNO", "", " \t", "Cafe Due", None]
+    rows = spark.createDataFrame([(n,) for n in names], "Restaurant string")
+    got = {r.Restaurant: (r.venue, r.venue_lines) for r in unify_names(rows).collect()}
+    assert got == {"Caf\u00e9  Uno": ("cafe uno", 4), "cafe uno ": ("cafe uno", 4), "\u3000CAFE\tUNO": ("cafe uno", 4),
+                   "": ("", 2), " \t": ("", 2), "Cafe Due": ("Cafe Due", 1)}
