@@ -117,9 +117,8 @@ def key_issues(df: DataFrame, lexicon=None, match: str = "substring",
             .select("issue", "count", (F.col("count") * 100.0 / F.col("total")).alias("percentage")))
 
 
-def _issue_counts(text_col: str, rating_col: str, lexicon: dict, match: str) -> list[Column]:
-    """Counts of the negative rows, as ``negative_reviews``, and of those that show each issue."""
-    negative = F.col(rating_col) < 3
+def issue_counts(text_col: str, negative: Column, lexicon: dict = L.KEY_ISSUES, match: str = "substring") -> list[Column]:
+    """Counts of the ``negative`` rows, as ``negative_reviews``, and of those that show each issue."""
     return [F.count_if(negative).alias("negative_reviews"),
             *[F.count_if(negative & keyword_hit(F.col(text_col), words, match)).alias(issue)
               for issue, words in lexicon.items()]]
@@ -136,7 +135,7 @@ def venue_issues(df: DataFrame, lexicon=None, match: str = "substring", text_col
     lexicon = lexicon or L.KEY_ISSUES
     negative = df.filter(F.col(rating_col) < 3).select(
         F.col(venue_col).alias("Restaurant"), F.col(rating_col).alias("rating"), cleaned_text(text_col).alias("text"))
-    counts = negative.groupBy("Restaurant").agg(*_issue_counts("text", "rating", lexicon, match))
+    counts = negative.groupBy("Restaurant").agg(*issue_counts("text", F.col("rating") < 3, lexicon, match))
     pairs = ", ".join(f"'{issue}', {issue}" for issue in lexicon)
     by_venue = materialize(counts.selectExpr(
         "Restaurant", "negative_reviews", f"stack({len(lexicon)}, {pairs}) AS (issue, count)"))
@@ -159,7 +158,7 @@ def monthly_trend(df: DataFrame, lexicon=None, match: str = "substring", text_co
         F.date_format(posting_time(time_col), "yyyy-MM").alias("month"), F.col(rating_col).alias("rating"),
         cleaned_text(F.when(F.col(rating_col) < 3, F.col(text_col))).alias("text"))
     return rows.groupBy("month").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"),
-                                     *_issue_counts("text", "rating", lexicon, match))
+                                     *issue_counts("text", F.col("rating") < 3, lexicon, match))
 
 
 def least_squares(rows: list[tuple[tuple[int, ...], int, float]]) -> list[float | None]:
