@@ -214,7 +214,6 @@ def fit_random_forest(train: DataFrame, max_features: int = 9000, trees: int = 1
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
         seed=seed, cacheNodeIds=True, maxMemoryInMB=1024, rawPredictionCol="__rf_raw",
         probabilityCol="__rf_prob", predictionCol="__rf_pred").fit(data)
-    data.unpersist()
     decision = SentimentDecision(kind="probability", sourceCol="__rf_prob",
                                  dropCols=["__rf_raw", "__rf_prob", "__rf_pred", TERMS_COL,
                                            COUNTS_COL])
@@ -298,7 +297,6 @@ def fit_linear_svm(train: DataFrame, max_features: int = 5000, c: float = 1.0,
         sigmoid = list(platt_sigmoid(oof))
     else:
         final = _svm(n, c, max_iter).fit(data)
-    data.unpersist()
     decision = SentimentDecision(kind="margin", sourceCol="__svm_raw", sigmoid=sigmoid,
                                  dropCols=["__svm_raw", "__svm_pred", "__tf_idf", "tfidf",
                                            TERMS_COL, COUNTS_COL])
