@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemeter.functions.ratings import lenient_rating, strict_number
+from tastemeter.operators import audit as A
 from tastemeter.operators import cleaning as C
 from tastemeter.operators import consolidation as D
 from tastemeter.operators import evaluation as E
@@ -50,8 +51,8 @@ def with_line_numbers(feed: DataFrame, id_col: str = "row_no") -> DataFrame:
 
 
 def prepare_reviews(feed: DataFrame, max_rows: int | None = None, seed: int = 42,
-                    id_col: str = "row_no") -> DataFrame:
-    """Labelled, cleaned rows: ``id, Review, Rating, cleaned_review, sentiment``.
+                    id_col: str = "row_no", keep=()) -> DataFrame:
+    """Labelled, cleaned rows: ``id, Review, Rating, cleaned_review, sentiment`` (plus ``keep``).
 
     Lenient rating parse, usable text, neutral (3) ratings dropped, then the
     optional seeded cap of ``max_rows``, then text cleaning.  Cheap filters
@@ -62,10 +63,21 @@ def prepare_reviews(feed: DataFrame, max_rows: int | None = None, seed: int = 42
     kept = usable_feed(feed).filter(F.col("rating_value") != 3)
     rows = kept.select(F.col(id_col).alias("id"), "Review",
                        F.col("rating_value").alias("Rating"),
-                       C.sentiment_of("rating_value").alias("sentiment"))
+                       C.sentiment_of("rating_value").alias("sentiment"), *keep)
     if max_rows is not None:
         rows = K.sample_reviews(rows, max_rows, seed)
-    return X.preprocess_text(rows).select("id", "Review", "Rating", "cleaned_review", "sentiment")
+    return X.preprocess_text(rows).select("id", "Review", "Rating", "cleaned_review", "sentiment", *keep)
+
+
+def audit_star_labels(feed: DataFrame, origin=("row_no", "source_file")) -> DataFrame:
+    """Prepared reviews whose text is judged by all other reviews, to find stars that contradict it.
+
+    Lines that are equal in every column but ``origin`` are exports of one review, so
+    they don't vouch for each other.
+    """
+    review = [c for c in feed.columns if c not in origin]
+    lines = with_line_numbers(feed).withColumn("__copy", A.content_key(review))
+    return A.audit_labels(prepare_reviews(lines, keep=("__copy",)), "__copy")
 
 
 def import_rows(feed: DataFrame, keep=()) -> DataFrame:

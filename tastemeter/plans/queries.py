@@ -478,6 +478,11 @@ def resolve_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                                 S.load_table(spark, folder, "review_predictions"))
 
 
+def audit_star_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared feed lines with the sentiment that all other reviews predict for their text."""
+    return J.audit_star_labels(_feed(spark, folder))
+
+
 def issue_rating_cost(spark: SparkSession, folder: str) -> DataFrame:
     """What each complaint type costs in stars, over all usable feed lines."""
     return I.issue_rating_cost(_usable(spark, folder))

@@ -22,6 +22,7 @@ import pytest
 from tastemeter.functions.lexicons import ASPECT_IMPACT, ASPECT_MENTIONS, KEY_ISSUES
 from tastemeter.functions.porter import stem
 from tastemeter.functions.text import STOP_WORDS
+from tastemeter.operators.audit import audit_labels
 from tastemeter.plans import queries as Q
 from tests.conftest import data_root
 
@@ -267,3 +268,66 @@ def test_unify_venue_names(spark, folder):
             for names in venues.values() for name in names}
     got = {r.Restaurant: (r.venue, r.line_count, r.venue_lines) for r in Q.unify_venue_names(spark, folder).collect()}
     assert got == want and len(venues) < len(lines)
+
+
+def _judged_by_others(rows, copies):
+    """Naive Bayes of all rows that are not copies of the judged one."""
+    words = [Counter(w for w in r["cleaned_review"].split(" ") if len(w) >= 2) for r in rows]
+    totals = sum(words, Counter())
+    terms = set(sorted(totals, key=lambda t: (-totals[t], t))[:9000])
+    seen, lines = {}, Counter()  # both by label, for all rows and for the copies of each
+    for r, mine, own in zip(rows, words, copies):
+        for key in ((r["sentiment"], "all"), (r["sentiment"], own)):
+            seen.setdefault(key, Counter()).update({t: k for t, k in mine.items() if t in terms})
+            lines[key] += 1
+    sizes = {key: sum(counts.values()) for key, counts in seen.items()}
+    out = {}
+    for r, mine, own in zip(rows, words, copies):
+        joint = {}
+        for label in ("Negative", "Positive"):
+            every, same = (label, "all"), (label, own)
+            others = lines[every] - lines[same]
+            if others:
+                size = sizes[every] - sizes.get(same, 0) + len(terms)
+                joint[label] = math.log(others) + sum(
+                    k * math.log((seen[every][t] - seen.get(same, {}).get(t, 0) + 1) / size)
+                    for t, k in mine.items() if t in terms)
+        if len(joint) < 2:
+            out[r["id"]] = (*joint, float("Positive" in joint)) if joint else (None, None)
+        else:
+            gap = joint["Positive"] - joint["Negative"]
+            out[r["id"]] = ("Positive" if gap > 0 else "Negative", math.exp(min(gap, 0)) / (1 + math.exp(-abs(gap))))
+    return out
+
+
+def test_audit_star_labels(spark, folder, prepared_rows):
+    feed = pq.read_table(os.path.join(folder, "review_feed.parquet")).to_pylist()
+    lines = {r["row_no"]: tuple(v for k, v in r.items() if k not in ("row_no", "source_file")) for r in feed}
+    want = _judged_by_others(prepared_rows, [lines[r["id"]] for r in prepared_rows])
+    got = {r.id: r for r in Q.audit_star_labels(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for r in prepared_rows:
+        row, (predicted, p) = got[r["id"]], want[r["id"]]
+        assert (row.Rating, row.sentiment, row.predicted) == (r["Rating"], r["sentiment"], predicted)
+        assert math.isclose(row.p_positive, p, rel_tol=1e-9, abs_tol=1e-12)
+        assert row.conflict == (predicted != r["sentiment"])
+
+
+@pytest.mark.parametrize("rows", [
+    [],
+    [("good food", "Positive", "a")],
+    [("good food", "Positive", "a"), ("good food", "Positive", "a")],
+    [("good food", "Positive", "a"), ("", "Positive", "b")],
+    [("good food", "Positive", "a"), ("bad food", "Negative", "b"), ("bad bad", "Negative", "b")],
+    [("", "Positive", "a"), ("", "Negative", "b"), ("", "Negative", "c")],
+    [("nice", "Positive", "a"), ("nice", "Negative", "b"), ("nice", "Negative", "c"), ("rude", "Positive", "d")],
+])
+def test_audit_of_few_rows(spark, rows):
+    """Too few other rows, copies, texts without terms."""
+    made = [{"id": i, "Rating": 5.0, "cleaned_review": t, "sentiment": s} for i, (t, s, _) in enumerate(rows)]
+    df = spark.createDataFrame([(*m.values(), r[2]) for m, r in zip(made, rows)],
+                               "id long, Rating double, cleaned_review string, sentiment string, copy string")
+    want = _judged_by_others(made, [r[2] for r in rows])
+    got = {r.id: (r.predicted, r.p_positive) for r in audit_labels(df, "copy").collect()}
+    assert {i: (a, p if p is None else round(p, 9)) for i, (a, p) in got.items()} == \
+        {i: (a, p if p is None else round(p, 9)) for i, (a, p) in want.items()}
