@@ -2,9 +2,9 @@
 
 Every version of a text is addressed by the SHA-256 of its content.  A ledger
 keeps, for each content, the spans found by each rule version that has read it.
-A run scans only contents with a rule version missing from the ledger, and joins
-the ledger back to every path that holds the content.  Everything is built from
-column expressions.
+A run compares addresses first, fetches only texts that lack a rule version, scans
+them with the rules they lack, appends the findings, and joins the ledger back to
+every path that holds the content.  Everything is built from column expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemeter.llm.shared import checkpointed
+from tastemeter.sources.tables import append_table, read_if_exists, read_location
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,6 +48,13 @@ BASE_KINDS = ("assign", "access", "hex")
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
+#: Matches whose places are added up together.  Appending to an array copies it, so a text
+#: with very many matches is taken in blocks, which are joined at the end.
+BLOCK = 256
+
+#: Up to so many addresses of unread contents (about 10 MB) are sent to every task.
+FEW = 100_000
+
 
 def spans(text: Column, rule: Rule) -> Column:
     """Leftmost non-overlapping matches as (start, stop) in code points, stop exclusive.
@@ -65,9 +75,22 @@ def spans(text: Column, rule: Rule) -> Column:
         return F.struct(stop.alias("at"),
                         F.when(kept, F.concat(done["spans"], found)).otherwise(done["spans"]).alias("spans"))
 
-    empty = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, empty, add)["spans"]) \
-            .otherwise(F.array().cast(SPANS))
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (done["at"] + s["start"]).alias("start"), (done["at"] + s["stop"]).alias("stop")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    zero, none = F.lit(0).cast("bigint").alias("at"), F.array()
+    no_spans, no_blocks = none.cast(SPANS).alias("spans"), none.cast(f"array<{SPANS}>").alias("blocks")
+
+    def placed(pieces: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)),
+            lambda first: F.aggregate(F.slice(pieces, first, BLOCK), F.struct(zero, no_spans), add))
+        return F.aggregate(blocks, F.struct(zero, no_blocks), join, lambda done: F.flatten(done["blocks"]))
+
+    # As the element of an array, the pieces are computed once, not once for each block.
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(pieces), placed)[0]).otherwise(none.cast(SPANS))
 
 
 def content_id(text: str | Column) -> Column:
@@ -75,32 +98,54 @@ def content_id(text: str | Column) -> Column:
     return F.sha2(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), 256)
 
 
-def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text: str = "text",
+def new_entries(versions: DataFrame, ledger: DataFrame | None = None, text: str = "text",
                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The ledger after a run: (``content``, ``found``: rule tag to spans).
+    """What a run adds to the ledger: (``content``, ``found``: tag of each rule that was lacking, to its spans).
 
-    Contents that ``ledger`` holds with every rule version are not read again; a
-    content that lacks some is scanned with those alone.  Repeated contents are
-    scanned once.  Null texts count as empty; an empty table adds nothing.
+    Only addresses are compared with ``ledger``; texts that it holds with every rule
+    version are neither moved nor scanned.  Repeated contents are scanned once.  Null
+    texts count as empty; an empty table adds nothing.
     """
-    kinds = f"map<string, {SPANS}>"
-    contents = (versions.select(content_id(text).alias("content"),
-                                F.coalesce(F.col(text), F.lit("")).alias("body"))
-                .groupBy("content").agg(F.first("body").alias("body")))
+    tags = F.array(*[F.lit(rule.tag) for rule in rules])
+    bodies = versions.select(content_id(text).alias("content"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     if ledger is None:
-        known = contents.withColumn("found", F.create_map().cast(kinds))
+        unread = bodies.groupBy("content").agg(F.first("body").alias("body")).withColumn("lacking", tags)
     else:
-        known = contents.join(ledger, "content", "left").withColumn(
-            "found", F.coalesce("found", F.create_map().cast(kinds)))
-    body, found = F.col("body"), F.col("found")
-    new = F.map_from_entries(F.filter(F.array(*[
-        F.when(~F.map_contains_key(found, rule.tag),
-               F.struct(F.lit(rule.tag).alias("key"), spans(body, rule).alias("value")))
-        for rule in rules]), lambda entry: entry.isNotNull()))
-    scanned = known.select("content", F.map_concat(found, new).alias("found"))
-    if ledger is None:
-        return scanned
-    return scanned.unionByName(ledger.join(scanned.select("content"), "content", "left_anti"))
+        known = (ledger.select("content", F.explode(F.map_keys("found")).alias("tag"))
+                 .groupBy("content").agg(F.collect_set("tag").alias("known")))
+        lacking = F.array_except(tags, F.coalesce("known", F.array().cast("array<string>")))
+        missing = checkpointed(bodies.select("content").distinct().join(known, "content", "left")
+                               .select("content", lacking.alias("lacking")).filter(F.size("lacking") > 0))
+        few = missing.count() <= FEW
+        unread = (bodies.join(F.broadcast(missing) if few else missing, "content")
+                  .groupBy("content").agg(F.first("body").alias("body"), F.first("lacking").alias("lacking")))
+    new = F.filter(F.array(*[
+        F.when(F.array_contains("lacking", rule.tag),
+               F.struct(F.lit(rule.tag).alias("key"), spans(F.col("body"), rule).alias("value")))
+        for rule in rules]), lambda entry: entry.isNotNull())
+    return unread.select("content", F.map_from_entries(new).alias("found"))
+
+
+def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text: str = "text",
+                rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger after a run: ``ledger`` and the ``new_entries`` of ``versions``.
+
+    A content that rules of later versions read has one row for each such run.
+    """
+    new = new_entries(versions, ledger, text, rules)
+    return new if ledger is None else ledger.unionByName(new)
+
+
+def update_ledger(versions: DataFrame, location: str, text: str = "text",
+                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger stored at ``location`` lacks, append it there, and return the ledger.
+
+    The table is created by the first run.  A run that is repeated after a stop, or that
+    overlaps another, may add an entry twice, which changes no findings.
+    """
+    spark = versions.sparkSession
+    append_table(new_entries(versions, read_if_exists(spark, location), text, rules), location)
+    return read_location(spark, location)
 
 
 def findings(versions: DataFrame, ledger: DataFrame, keys: tuple[str, ...] = ("doc_id",),
@@ -110,15 +155,13 @@ def findings(versions: DataFrame, ledger: DataFrame, keys: tuple[str, ...] = ("d
     One row per version: ``keys`` and ``secrets``, an array of (start, rank, stop,
     kind) by start, then in the order of ``rules``; empty where nothing was found.
     """
-    def named(rank: int, rule: Rule) -> Column:
-        return F.transform(
-            F.coalesce(F.col("found")[rule.tag], F.array().cast(SPANS)),
-            lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"),
-                               s["stop"].alias("stop"), F.lit(rule.kind).alias("kind")))
-
-    hits = F.flatten(F.array(*[named(rank, rule) for rank, rule in enumerate(rules)]))
-    found = (ledger.select("content", F.sort_array(hits).alias("secrets"))
-             .filter(F.size("secrets") > 0))
+    by_rule = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
+                                 F.col("found")[rule.tag].alias("spans")) for rank, rule in enumerate(rules)])
+    hits = F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), F.col("rank").alias("rank"), s["stop"].alias("stop"), F.col("kind").alias("kind")))
+    found = (ledger.select("content", F.inline(F.filter(by_rule, lambda r: F.size(r["spans"]) > 0)))
+             .groupBy("content", "rank", "kind").agg(F.first("spans").alias("spans"))
+             .groupBy("content").agg(F.sort_array(F.flatten(F.collect_list(hits))).alias("secrets")))
     return (versions.select(*keys, content_id(text).alias("content"))
             .join(found, "content", "left")
             .select(*keys, F.coalesce("secrets", F.array().cast(found.schema["secrets"].dataType))
