@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tastemeter.operators import forest
 from tastemeter.operators import models as M
 
 
@@ -27,6 +28,14 @@ def test_forest_does_not_depend_on_how_rows_are_spread(reviews):
     assert _scores(one, reviews) == _scores(many, reviews)
 
 
+def test_forest_does_not_depend_on_where_levels_start(reviews, monkeypatch):
+    """Rows that go on from stored nodes, and sums handed on in small parts, give the forest grown in one go."""
+    whole = _scores(M.fit_random_forest(reviews, trees=10, max_depth=9), reviews)
+    for name, value in {"STRIDE": 2, "ROWS": 7, "HITS": 50, "SUMS": 20, "RANGE": 3}.items():
+        monkeypatch.setattr(forest, name, value)
+    assert _scores(M.fit_random_forest(reviews, trees=10, max_depth=9), reviews) == whole
+
+
 def test_forest_splits_on_how_often_a_word_occurs(reviews):
     model = M.fit_random_forest(reviews, trees=30, max_depth=10)
     scores = _scores(model, reviews)
