@@ -331,3 +331,13 @@ def test_audit_of_few_rows(spark, rows):
     got = {r.id: (r.predicted, r.p_positive) for r in audit_labels(df, "copy").collect()}
     assert {i: (a, p if p is None else round(p, 9)) for i, (a, p) in got.items()} == \
         {i: (a, p if p is None else round(p, 9)) for i, (a, p) in want.items()}
+
+
+def test_audit_shuffles_no_terms(spark, capsys):
+    # Made-up reviews.
+    df = spark.createDataFrame([(1, 5.0, "good food", "Positive", "a"), (2, 1.0, "bad food", "Negative", "b")],
+                               "id bigint, Rating double, cleaned_review string, sentiment string, copy string")
+    audit_labels(df, "copy").explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "term#" in line]
