@@ -48,3 +48,9 @@ def test_saved_forest_scores_the_same(reviews, scratch):
     model = M.fit_random_forest(reviews, trees=5, max_depth=5)
     M.save_model(model, f"{scratch}/forest")
     assert _scores(M.load_model(f"{scratch}/forest"), reviews) == _scores(model, reviews)
+
+
+@pytest.mark.parametrize("size", [0, 8, 64, 4000])
+def test_sparse_hits_are_all_true_entries(size):
+    found = np.random.default_rng(size).random((size, 16)) < 0.01
+    assert forest._sparse_hits(found).tolist() == np.flatnonzero(found).tolist()
