@@ -50,6 +50,14 @@ def test_saved_forest_scores_the_same(reviews, scratch):
     assert _scores(M.load_model(f"{scratch}/forest"), reviews) == _scores(model, reviews)
 
 
+def test_leaves_are_those_of_a_walk_down_each_tree():
+    # Two trees: a root with a leaf and an inner node, and a root that is a leaf.
+    nodes = forest.Nodes(*(np.array(x, np.int32) for x in ([2, -1, -1, 4, -1, -1], [1, 0, 0, 0, 0, 0], [1, 1, 1, 2, 1, 1])))
+    counts = np.array([[0, 0], [1, 1], [2, 3], [5, 0]], np.uint16)
+    assert nodes.leaves(2, 4, counts).tolist() == [[2, 4, 5, 2], [1, 1, 1, 1]]
+    assert nodes.leaves(2, 0, counts).shape == (2, 0)
+
+
 @pytest.mark.parametrize("size", [0, 8, 64, 4000])
 def test_sparse_hits_are_all_true_entries(size):
     found = np.random.default_rng(size).random((size, 16)) < 0.01
