@@ -50,6 +50,18 @@ def test_saved_forest_scores_the_same(reviews, scratch):
     assert _scores(M.load_model(f"{scratch}/forest"), reviews) == _scores(model, reviews)
 
 
+def test_large_forest_is_saved_in_several_files(spark, reviews, scratch, monkeypatch):
+    model = M.fit_random_forest(reviews, trees=5, max_depth=5)
+    monkeypatch.setattr(forest, "FILE", 4)
+    model.stages[3].save(f"{scratch}/parts")
+    saved = spark.read.parquet(f"{scratch}/parts/nodes")
+    assert len(saved.inputFiles()) == len(model.stages[3].nodes.child) // 4 + 1 > 1
+    loaded = forest.ForestModel.load(f"{scratch}/parts")
+    for old, new in zip(model.stages[3].nodes.arrays(), loaded.nodes.arrays()):
+        assert old.tolist() == new.tolist()
+    assert model.stages[3].share.tolist() == loaded.share.tolist()
+
+
 def test_leaves_are_those_of_a_walk_down_each_tree():
     # Two trees: a root with a leaf and an inner node, and a root that is a leaf.
     nodes = forest.Nodes(*(np.array(x, np.int32) for x in ([2, -1, -1, 4, -1, -1], [1, 0, 0, 0, 0, 0], [1, 1, 1, 2, 1, 1])))
